@@ -89,14 +89,16 @@ def apply_in_order(ws: Workspace, table: str, times: dict[int, int],
     """Apply batches strictly in batch order, storing the table after each.
 
     ``step(table, batch_no, load_ts)`` returns the table's next state, or
-    with ``append`` only the rows to append (insert-only tables).  Each step
+    with ``append`` only the rows to append (insert-only tables).  With
+    ``check`` a batch whose load time is not later than the current
+    versions (or the batch before it) is rejected.  Each step
     reads the stored table, so its plan is as small for batch 24 as for
     batch 1, and a failed run resumes from the last stored batch.
     """
     previous = None
     for batch_no in sorted(times):
         us = times[batch_no]
-        if previous is not None and us <= previous:
+        if check and previous is not None and us <= previous:
             raise ValueError(f"batch {batch_no} is not later than the batch before it")
         if check and previous is None:
             check_later(ws, table, us)
@@ -352,6 +354,7 @@ def product_history_stored(ws: Workspace, src: RetailSources, table: str = "prod
         ws, table, batch_micros(src.product_updates()),
         lambda h, b, ts: scd.scd2(h, batches.filter(F.col("batch_no") == b).drop("batch_no"),
                                   "product_id", PRODUCT_ATTRS, ts, hash_col=None, by_value=True),
+        check=False,
     )
 
 
