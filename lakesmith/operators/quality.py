@@ -42,6 +42,7 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
         return _pick_one_window(df, keys, specs)
     direction = directions.pop() if directions else ASC
     parts: list[Column] = []
+    source: dict[str, str] = {}
     for i, (name, _, nulls) in enumerate(specs):
         # Inside a struct NULL sorts lowest.  A flag in front moves NULLs to
         # the other end where the requested placement differs.
@@ -50,12 +51,15 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
             # min() then skips NULLs (flag true sorts last); max() takes them first.
             parts.append(F.col(name).isNull().alias(f"_o{i}n"))
         parts.append(F.col(name).alias(f"_o{i}"))
-    payload = [c for c in df.columns if c not in keys]
+        source.setdefault(name, f"_o{i}")
+    # Columns already in the ordering are not carried twice through the shuffle.
+    payload = [c for c in df.columns if c not in keys and c not in source]
     best = F.struct(*parts, *[F.col(c) for c in payload])
     agg = F.max(best) if direction == DESC else F.min(best)
+    picked = {c: F.col(f"_best.{source.get(c, c)}").alias(c) for c in df.columns if c not in keys}
     return df.groupBy(*keys).agg(agg.alias("_best")).select(
-        *keys, *[F.col(f"_best.{c}").alias(c) for c in payload]
-    ).select(*df.columns)
+        *[F.col(c) if c in keys else picked[c] for c in df.columns]
+    )
 
 
 def _pick_one_window(df: DataFrame, keys: Sequence[str], specs) -> DataFrame:
