@@ -8,7 +8,8 @@ no target row, computed by semi-joining the target's keys to the (small)
 batch first and anti-joining against that small result.
 
 Expressions passed in ``updates`` and ``when`` see the target's columns by
-their own names and the source's columns as ``s_<name>``.
+their own names and the source's columns as ``s_<name>``.  ``small`` says
+whether the source may be broadcast (``None``: measure it first).
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesmith.operators.quality import broadcast_if_small
+from lakesmith.operators.quality import hint_small
 
 _HIT = "_s_hit"
 
@@ -31,27 +32,27 @@ def _prefixed(source: DataFrame, on: Sequence[str]) -> DataFrame:
     )
 
 
-def matched_keys(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
+def matched_keys(target: DataFrame, source: DataFrame, on: Sequence[str], small: bool | None = None) -> DataFrame:
     """Keys present in both, found without shuffling the target when the batch is small."""
-    keys = broadcast_if_small(source.select(*on).distinct())
+    keys = hint_small(source.select(*on).distinct(), small)
     return target.select(*on).join(keys, list(on), "left_semi")
 
 
 def merge_insert(target: DataFrame, source: DataFrame, on: Sequence[str],
-                 values: Mapping[str, Column] | None = None) -> DataFrame:
+                 values: Mapping[str, Column] | None = None, small: bool | None = None) -> DataFrame:
     """Target rows unchanged plus source rows whose key is absent from the target.
 
     Inserted rows take ``values`` (default: the source's same-named
     columns); target columns not given are NULL.
     """
-    inserts = insert_rows(target, source, on, values)
+    inserts = insert_rows(target, source, on, values, small)
     return target.unionByName(inserts)
 
 
 def insert_rows(target: DataFrame, source: DataFrame, on: Sequence[str],
-                values: Mapping[str, Column] | None = None) -> DataFrame:
+                values: Mapping[str, Column] | None = None, small: bool | None = None) -> DataFrame:
     """The source rows a merge inserts, shaped like the target."""
-    found = matched_keys(target, source, on)
+    found = matched_keys(target, source, on, small)
     new = source.join(found, list(on), "left_anti")
     values = dict(values or {})
     cols = []
@@ -72,13 +73,14 @@ def merge_upsert(
     updates: Mapping[str, Column],
     when: Column | None = None,
     values: Mapping[str, Column] | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Update matched rows that pass ``when`` with ``updates``; insert the rest.
 
     All update expressions see the old values of both sides.  The source
     must hold at most one row per key.
     """
-    joined = target.join(broadcast_if_small(_prefixed(source, on)), list(on), "left")
+    joined = target.join(hint_small(_prefixed(source, on), small), list(on), "left")
     hit = F.coalesce(F.col(_HIT), F.lit(False))
     guard = hit if when is None else hit & F.coalesce(when, F.lit(False))
     cols = []
@@ -88,7 +90,7 @@ def merge_upsert(
         else:
             cols.append(F.col(f.name))
     updated = joined.select(*cols)
-    return updated.unionByName(insert_rows(target, source, on, values))
+    return updated.unionByName(insert_rows(target, source, on, values, small))
 
 
 def explode_merge(
@@ -96,6 +98,7 @@ def explode_merge(
     source: DataFrame,
     on: Sequence[str],
     rows_for: Callable[[Column], Column],
+    small: bool | None = None,
 ) -> DataFrame:
     """Merge where one matched target row may become several rows.
 
@@ -104,6 +107,6 @@ def explode_merge(
     result explodes it.  One pass over the target produces both the updated
     and the newly opened rows.
     """
-    joined = target.join(broadcast_if_small(_prefixed(source, on)), list(on), "left")
+    joined = target.join(hint_small(_prefixed(source, on), small), list(on), "left")
     hit = F.coalesce(F.col(_HIT), F.lit(False))
     return joined.select(F.explode(rows_for(hit)).alias("_r")).select("_r.*")

@@ -195,25 +195,36 @@ def normalised_key_collisions(df: DataFrame, key: str, normalised: Column) -> Da
     )
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = 64 * 1024 * 1024) -> DataFrame:
-    """Hint a broadcast of ``df`` only after measuring that it fits ``max_bytes``.
-
-    The measure is one aggregation over ``df``: UTF-8 bytes of strings plus a
-    fixed width per other field.  Above the bound ``df`` is returned as is
-    and Spark shuffles both sides (adaptive execution may still convert the
-    join at run time from measured shuffle sizes).
-    """
-    width = []
+def row_bytes(df: DataFrame) -> Column:
+    """Approximate in-memory bytes of a row: UTF-8 string bytes plus fixed widths."""
+    total = F.lit(0).cast("bigint")
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.StringType):
-            width.append(F.coalesce(F.octet_length(c), F.lit(0)) + 8)
+            total = total + F.coalesce(F.octet_length(c), F.lit(0)) + 8
         elif isinstance(field.dataType, T.ArrayType):
-            width.append(F.coalesce(F.size(c), F.lit(0)) * 48 + 16)
+            total = total + F.coalesce(F.size(c), F.lit(0)) * 48 + 16
         else:
-            width.append(F.lit(16))
-    total = F.lit(0)
-    for w in width:
-        total = total + w
-    size = df.agg(F.coalesce(F.sum(total.cast("bigint")), F.lit(0)).alias("b")).first()["b"]
+            total = total + 16
+    return total
+
+
+BROADCAST_LIMIT = 64 * 1024 * 1024
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_LIMIT) -> DataFrame:
+    """Hint a broadcast of ``df`` only after measuring that it fits ``max_bytes``.
+
+    The measure is one aggregation over ``df`` (:func:`row_bytes`).  Above
+    the bound ``df`` is returned as is and Spark shuffles both sides
+    (adaptive execution may still convert the join from measured sizes).
+    """
+    size = df.agg(F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("b")).first()["b"]
     return F.broadcast(df) if size <= max_bytes else df
+
+
+def hint_small(df: DataFrame, small: bool | None) -> DataFrame:
+    """Broadcast ``df`` if known small, leave it if known large, else measure it."""
+    if small is None:
+        return broadcast_if_small(df)
+    return F.broadcast(df) if small else df

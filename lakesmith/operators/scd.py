@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.functions.keys import row_hash
 from lakesmith.operators.merge import explode_merge, insert_rows, matched_keys, merge_insert, merge_upsert
-from lakesmith.operators.quality import broadcast_if_small, drop_null_keys, pick_one
+from lakesmith.operators.quality import drop_null_keys, hint_small, pick_one
 
 IS_CURRENT = "is_current"
 START = "start_date"
@@ -76,10 +76,11 @@ def batch_load_times(updates: DataFrame, batch_col: str = "batch_no",
 # --------------------------------------------------------------------- compare
 
 
-def classify_changes(target: DataFrame, batch: DataFrame, key: str, hash_col: str = "row_hash") -> DataFrame:
+def classify_changes(target: DataFrame, batch: DataFrame, key: str, hash_col: str = "row_hash",
+                     small: bool | None = None) -> DataFrame:
     """Each batch row as 'new', 'changed' or 'unchanged' against the target's fingerprint."""
     known = target.select(key, F.col(hash_col).alias("old_" + hash_col)).join(
-        broadcast_if_small(batch.select(key)), key, "left_semi"
+        hint_small(batch.select(key), small), key, "left_semi"
     )
     joined = batch.join(known, key, "left")
     kind = (
@@ -91,10 +92,10 @@ def classify_changes(target: DataFrame, batch: DataFrame, key: str, hash_col: st
 
 
 def join_current(batch: DataFrame, history: DataFrame, key: str, prefix: str = "current_",
-                 columns: Sequence[str] = ()) -> DataFrame:
+                 columns: Sequence[str] = (), small: bool | None = None) -> DataFrame:
     """Pair each batch row with its key's current version (inner join)."""
     cur = history.filter(F.col(IS_CURRENT)).join(
-        broadcast_if_small(batch.select(key)), key, "left_semi"
+        hint_small(batch.select(key), small), key, "left_semi"
     )
     cur = cur.select(key, *[F.col(c).alias(prefix + alias) for c, alias in columns])
     return batch.join(cur, key, "inner")
@@ -103,29 +104,29 @@ def join_current(batch: DataFrame, history: DataFrame, key: str, prefix: str = "
 # ------------------------------------------------------------------ types 0-3
 
 
-def scd0(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def scd0(target: DataFrame, batch: DataFrame, key: str, small: bool | None = None) -> DataFrame:
     """Type 0: insert unseen keys; changes to known keys are ignored."""
-    return merge_insert(target, batch, [key])
+    return merge_insert(target, batch, [key], small=small)
 
 
 def scd1(target: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str],
-         hash_col: str = "row_hash") -> DataFrame:
+         hash_col: str = "row_hash", small: bool | None = None) -> DataFrame:
     """Type 1: overwrite attributes and fingerprint where the fingerprint differs."""
     updates = {a: F.col(f"s_{a}") for a in attrs}
     updates[hash_col] = F.col(f"s_{hash_col}")
-    return merge_upsert(target, batch, [key], updates, when=F.col(f"s_{hash_col}") != F.col(hash_col))
+    return merge_upsert(target, batch, [key], updates, when=F.col(f"s_{hash_col}") != F.col(hash_col), small=small)
 
 
 def scd1_always(target: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str],
-                hash_col: str = "row_hash") -> DataFrame:
+                hash_col: str = "row_hash", small: bool | None = None) -> DataFrame:
     """Unguarded type 1: every matched key takes the batch values."""
     updates = {a: F.col(f"s_{a}") for a in attrs}
     updates[hash_col] = row_hash(*[F.col(f"s_{a}") for a in attrs])
-    return merge_upsert(target, batch, [key], updates)
+    return merge_upsert(target, batch, [key], updates, small=small)
 
 
 def scd3(target: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str], tracked: str,
-         previous_col: str | None = None, hash_col: str = "row_hash") -> DataFrame:
+         previous_col: str | None = None, hash_col: str = "row_hash", small: bool | None = None) -> DataFrame:
     """Type 3 on a fingerprint change: shift ``tracked`` to ``previous_<tracked>``
     only when it changed itself; the other attributes are overwritten."""
     previous_col = previous_col or f"previous_{tracked}"
@@ -134,12 +135,12 @@ def scd3(target: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str], tr
     updates[hash_col] = F.col(f"s_{hash_col}")
     updates[previous_col] = F.when(moved, F.col(tracked)).otherwise(F.col(previous_col))
     return merge_upsert(target, batch, [key], updates, when=F.col(f"s_{hash_col}") != F.col(hash_col),
-                        values={previous_col: F.lit(None)})
+                        values={previous_col: F.lit(None)}, small=small)
 
 
 def scd3_by_value(target: DataFrame, batch: DataFrame, key: str, tracked: str,
                   others: Sequence[str] = (), current_col: str | None = None,
-                  previous_col: str | None = None) -> DataFrame:
+                  previous_col: str | None = None, small: bool | None = None) -> DataFrame:
     """Type 3 driven by the tracked value itself (NULL equals only NULL).
 
     ``others`` are overwritten on every match; no fingerprint is used.
@@ -151,7 +152,7 @@ def scd3_by_value(target: DataFrame, batch: DataFrame, key: str, tracked: str,
     updates[current_col] = F.when(moved, F.col(f"s_{tracked}")).otherwise(F.col(current_col))
     updates[previous_col] = F.when(moved, F.col(current_col)).otherwise(F.col(previous_col))
     return merge_upsert(target, batch, [key], updates,
-                        values={current_col: F.col(tracked), previous_col: F.lit(None)})
+                        values={current_col: F.col(tracked), previous_col: F.lit(None)}, small=small)
 
 
 # --------------------------------------------------------------------- type 2
@@ -174,7 +175,7 @@ def _changed(attrs: Sequence[str], hash_col: str | None, by_value: bool) -> Colu
 
 
 def scd2(history: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str], load_ts: Column,
-         hash_col: str | None = "row_hash", by_value: bool = False) -> DataFrame:
+         hash_col: str | None = "row_hash", by_value: bool = False, small: bool | None = None) -> DataFrame:
     """Type 2: close each changed current version at ``load_ts`` and open a new one.
 
     New keys get one open version.  Closed versions pass through untouched,
@@ -210,16 +211,16 @@ def scd2(history: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str], l
     def rows_for(hit: Column) -> Column:
         return F.when(hit & change, F.array(version(False), version(True))).otherwise(F.array(unchanged))
 
-    updated = explode_merge(current, batch, [key], rows_for)
+    updated = explode_merge(current, batch, [key], rows_for, small)
     opened = insert_rows(
         current, batch, [key],
-        values={IS_CURRENT: F.lit(True), START: load_ts, END: F.lit(None)},
+        values={IS_CURRENT: F.lit(True), START: load_ts, END: F.lit(None)}, small=small,
     )
     return closed.unionByName(updated).unionByName(opened)
 
 
 def scd2_stage(history: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str], load_ts: Column,
-               hash_col: str = "row_hash", merge_key: str = "merge_key") -> DataFrame:
+               hash_col: str = "row_hash", merge_key: str = "merge_key", small: bool | None = None) -> DataFrame:
     """The type 2 change set of a batch, in the shape of a keyed MERGE source.
 
     A changed key gives two rows: ``merge_key = key`` (closes the current
@@ -228,7 +229,7 @@ def scd2_stage(history: DataFrame, batch: DataFrame, key: str, attrs: Sequence[s
     carries the batch values as an open version starting at ``load_ts``.
     """
     current = history.filter(F.col(IS_CURRENT)).select(key, F.col(hash_col).alias("_cur_hash"))
-    current = current.join(broadcast_if_small(batch.select(key)), key, "left_semi")
+    current = current.join(hint_small(batch.select(key), small), key, "left_semi")
     j = batch.join(current, key, "left")
     keys = (
         F.when(F.col("_cur_hash").isNull(), F.array(F.col(key)))

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from lakesmith.functions.keys import hash_diff as hash_diff_expr
 from lakesmith.functions.keys import hash_key, link_hash_key
-from lakesmith.operators.quality import broadcast_if_small, pick_one
+from lakesmith.operators.quality import hint_small, pick_one
 
 LOAD_TS = "load_datetime"
 SOURCE = "record_source"
@@ -55,10 +55,10 @@ def hub(df: DataFrame, key: str, hash_col: str, source: str, load_ts: Column) ->
     return with_audit(rows, source, load_ts).select(hash_col, key, LOAD_TS, SOURCE)
 
 
-def new_hub_rows(existing: DataFrame, candidates: DataFrame, hash_col: str) -> DataFrame:
+def new_hub_rows(existing: DataFrame, candidates: DataFrame, hash_col: str, small: bool | None = None) -> DataFrame:
     """Candidate hub rows whose hash key is not stored yet (insert-only)."""
     found = existing.select(hash_col).join(
-        broadcast_if_small(candidates.select(hash_col)), hash_col, "left_semi"
+        hint_small(candidates.select(hash_col).distinct(), small), hash_col, "left_semi"
     )
     return candidates.join(found, hash_col, "left_anti")
 
@@ -126,7 +126,8 @@ def latest_rows(sat: DataFrame, hash_col: str) -> DataFrame:
     return pick_one(sat, [hash_col], [(LOAD_TS, "desc"), (HASH_DIFF, "desc")])
 
 
-def satellite_changes(sat: DataFrame, batch: DataFrame, hash_col: str, compare: str = "latest") -> DataFrame:
+def satellite_changes(sat: DataFrame, batch: DataFrame, hash_col: str, compare: str = "latest",
+                      small: bool | None = None) -> DataFrame:
     """Batch rows a satellite must append (the batch has one row per key).
 
     ``compare="latest"`` appends when the key has no row or its latest row
@@ -137,7 +138,7 @@ def satellite_changes(sat: DataFrame, batch: DataFrame, hash_col: str, compare:
     the batch is small.
     """
     relevant = sat.select(hash_col, LOAD_TS, HASH_DIFF).join(
-        broadcast_if_small(batch.select(hash_col)), hash_col, "left_semi"
+        hint_small(batch.select(hash_col), small), hash_col, "left_semi"
     )
     if compare == "latest":
         seen = latest_rows(relevant, hash_col).select(hash_col, HASH_DIFF)

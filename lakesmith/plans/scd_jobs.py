@@ -21,7 +21,7 @@ from lakesmith.functions.keys import normalise_key, row_hash
 from lakesmith.operators import medallion as m
 from lakesmith.operators import scd
 from lakesmith.operators.merge import merge_upsert
-from lakesmith.operators.quality import pick_one
+from lakesmith.operators.quality import BROADCAST_LIMIT, pick_one, row_bytes
 from lakesmith.plans.retail import (
     CUSTOMER_ATTRS,
     DIM_CUSTOMER_COLUMNS,
@@ -117,6 +117,31 @@ def dimension_copy(ws: Workspace, src: RetailSources, copy: str, frame: DataFram
     return t.clone_table(ws, DIM, copy)
 
 
+def stage_batches(ws: Workspace, name: str, reduced: DataFrame, batch_col: str = "batch_no") -> dict[int, bool]:
+    """Store every reduced batch once, partitioned by batch, and size each one.
+
+    Each step of a batch loop then reads only its own partition, and the
+    broadcast decision for every batch comes from one measuring job.
+    Returns batch number -> whether the batch fits a broadcast.
+    """
+    reduced.write.mode("overwrite").partitionBy(batch_col).format("parquet").saveAsTable(ws.qualified(name))
+    stored = ws.table(name)
+    sizes = stored.groupBy(batch_col).agg(F.sum(row_bytes(stored.drop(batch_col))).alias("b")).collect()
+    return {int(r[batch_col]): (r["b"] or 0) <= BROADCAST_LIMIT for r in sizes if r[batch_col] is not None}
+
+
+def staged_batch(ws: Workspace, name: str, batch_no: int, batch_col: str = "batch_no") -> DataFrame:
+    return ws.table(name).filter(F.col(batch_col) == batch_no).drop(batch_col)
+
+
+def customer_batches(src: RetailSources) -> DataFrame:
+    """Every CRM batch reduced to one row per (key, batch), with ``row_hash``."""
+    rows = src.customer_updates().filter(F.col("customer_id").isNotNull() & F.col("batch_no").isNotNull())
+    reduced = pick_one(rows.select("customer_id", *CUSTOMER_ATTRS, "sent_at", "batch_no"),
+                       ["customer_id", "batch_no"], [("sent_at", "desc"), *[(a, "desc") for a in CUSTOMER_ATTRS]])
+    return reduced.withColumn("row_hash", row_hash(*CUSTOMER_ATTRS))
+
+
 # --------------------------------------------------------------- one batch
 
 
@@ -255,10 +280,12 @@ def first_merge_into_empty_target(spark: SparkSession, folder: str) -> DataFrame
 def customer_history_stored(ws: Workspace, src: RetailSources, table: str = "customer_history") -> DataFrame:
     """Type 2 customer history, applying every batch in order and storing it after each."""
     t.write_new_table(ws, table, scd.scd2_init(customer_dim(src), instant(FIRST_LOAD)))
+    small = stage_batches(ws, "customer_batches", customer_batches(src))
     times = batch_micros(src.customer_updates())
     return apply_in_order(
         ws, table, times,
-        lambda h, b, ts: scd.scd2(h, customer_batch(src, b), "customer_id", CUSTOMER_ATTRS, ts),
+        lambda h, b, ts: scd.scd2(h, staged_batch(ws, "customer_batches", b), "customer_id", CUSTOMER_ATTRS, ts,
+                                  small=small.get(b, True)),
     )
 
 
@@ -269,19 +296,11 @@ def scd2_all_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_history_replay(src: RetailSources) -> DataFrame:
     """The same history as :func:`customer_history_stored`, in one pass."""
-    updates = src.customer_updates()
-    times = batch_micros(updates)
+    times = batch_micros(src.customer_updates())
     initial = customer_dim(src).withColumns({"_seq": F.lit(0), "_ts": instant(FIRST_LOAD)})
-    # One row per (key, batch), chosen as in a single batch.
-    batches = pick_one(
-        updates.filter(F.col("customer_id").isNotNull() & F.col("batch_no").isNotNull())
-        .select("customer_id", *CUSTOMER_ATTRS, "sent_at", F.col("batch_no").alias("_seq")),
-        ["customer_id", "_seq"],
-        [("sent_at", "desc"), *[(a, "desc") for a in CUSTOMER_ATTRS]],
-    )
-    changes = batches.select(
-        "customer_id", *CUSTOMER_ATTRS, row_hash(*CUSTOMER_ATTRS).alias("row_hash"), "_seq",
-        batch_time_column(times, "_seq").alias("_ts"),
+    changes = customer_batches(src).select(
+        "customer_id", *CUSTOMER_ATTRS, "row_hash", F.col("batch_no").alias("_seq"),
+        batch_time_column(times).alias("_ts"),
     )
     return scd.scd2_replay(initial.select(*changes.columns), changes, "customer_id", CUSTOMER_ATTRS,
                            "_seq", "_ts", columns=SCD2_COLUMNS)
@@ -349,11 +368,12 @@ def product_history_replay(src: RetailSources) -> DataFrame:
 def product_history_stored(ws: Workspace, src: RetailSources, table: str = "product_history") -> DataFrame:
     t.write_new_table(ws, table, scd.scd2_init(
         normalised_products(src).select("product_id", *PRODUCT_ATTRS), instant(FIRST_LOAD)))
-    batches = product_batches(src)
+    small = stage_batches(ws, "product_batches", product_batches(src))
     return apply_in_order(
         ws, table, batch_micros(src.product_updates()),
-        lambda h, b, ts: scd.scd2(h, batches.filter(F.col("batch_no") == b).drop("batch_no"),
-                                  "product_id", PRODUCT_ATTRS, ts, hash_col=None, by_value=True),
+        lambda h, b, ts: scd.scd2(h, staged_batch(ws, "product_batches", b).drop("sent_at"),
+                                  "product_id", PRODUCT_ATTRS, ts, hash_col=None, by_value=True,
+                                  small=small.get(b, True)),
         check=False,
     )
 
@@ -381,12 +401,12 @@ def upsert_products_all_batches(spark: SparkSession, folder: str) -> DataFrame:
     name = "dim_products_current"
     start = normalised_products(src).select("product_id", *PRODUCT_ATTRS, F.col("exported_at").alias("last_changed"))
     t.write_new_table(ws, name, start)
-    batches = product_batches(src)
+    small = stage_batches(ws, "product_batches", product_batches(src))
 
     def step(dim: DataFrame, batch_no: int, _ts: Column) -> DataFrame:
-        b = batches.filter(F.col("batch_no") == batch_no).select(
+        b = staged_batch(ws, "product_batches", batch_no).select(
             "product_id", *PRODUCT_ATTRS, F.col("sent_at").alias("last_changed"))
         updates = {c: F.col(f"s_{c}") for c in [*PRODUCT_ATTRS, "last_changed"]}
-        return merge_upsert(dim, b, ["product_id"], updates)
+        return merge_upsert(dim, b, ["product_id"], updates, small=small.get(batch_no, True))
 
     return apply_in_order(ws, name, batch_micros(src.product_updates()), step, check=False)

@@ -19,7 +19,15 @@ from lakesmith.operators import scd
 from lakesmith.operators import vault as v
 from lakesmith.operators.quality import normalised_key_collisions, pick_one
 from lakesmith.plans.retail import CUSTOMER_ATTRS, FEED_LOAD, FIRST_LOAD, PRODUCT_ATTRS, RetailSources, instant
-from lakesmith.plans.scd_jobs import PRODUCT_BATCH_ORDER, apply_in_order, batch_micros, batch_time_column
+from lakesmith.plans.scd_jobs import (
+    PRODUCT_BATCH_ORDER,
+    apply_in_order,
+    batch_micros,
+    batch_time_column,
+    customer_batches,
+    stage_batches,
+    staged_batch,
+)
 from lakesmith.session import Workspace
 from lakesmith.sources import tables as t
 from lakesmith.sources.feed import parse_order_lines
@@ -111,10 +119,10 @@ def sat_link_order_details(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- insert-only
 
 
-def insert_new(ws: Workspace, table: str, rows: DataFrame, hash_col: str) -> DataFrame:
+def insert_new(ws: Workspace, table: str, rows: DataFrame, hash_col: str, small: bool | None = None) -> DataFrame:
     """Append the rows whose hash key is not stored yet; create the table if absent."""
     if ws.exists(table):
-        rows = v.new_hub_rows(ws.table(table), rows, hash_col)
+        rows = v.new_hub_rows(ws.table(table), rows, hash_col, small)
     return t.append_table(ws, table, rows)
 
 
@@ -136,23 +144,26 @@ def backfill_hash_diff(spark: SparkSession, folder: str) -> DataFrame:
     return store_customer_satellite(ws, RetailSources(spark, folder)).select(*SAT_COLUMNS)
 
 
-def customer_sat_batch(src: RetailSources, batch_no: int, load_ts: Column) -> DataFrame:
-    """A CRM batch as satellite rows: one per non-NULL key, with fingerprint."""
-    b = scd.prepare_batch(src.customer_updates(), "customer_id", CUSTOMER_ATTRS, batch_no, hash_col=None)
-    return b.select(
+def customer_sat_batch(reduced: DataFrame, load_ts: Column) -> DataFrame:
+    """A reduced CRM batch (one row per key) as satellite rows with fingerprint."""
+    return reduced.select(
         hash_key("customer_id").alias(CUSTOMER_HK), hash_diff(*CUSTOMER_ATTRS).alias(v.HASH_DIFF),
         *CUSTOMER_ATTRS, load_ts.cast("timestamp").alias(v.LOAD_TS), F.lit(CRM).alias(v.SOURCE),
         "customer_id",
     )
 
 
-def load_customer_batch(ws: Workspace, src: RetailSources, batch_no: int, load_ts: Column,
-                        compare: str = "latest") -> None:
+def first_customer_batch(src: RetailSources) -> DataFrame:
+    return scd.prepare_batch(src.customer_updates(), "customer_id", CUSTOMER_ATTRS, 1, hash_col=None)
+
+
+def load_customer_batch(ws: Workspace, reduced: DataFrame, load_ts: Column,
+                        compare: str = "latest", small: bool | None = None) -> None:
     """Append one CRM batch to the customer satellite and its new keys to the hub."""
-    batch = customer_sat_batch(src, batch_no, load_ts)
+    batch = customer_sat_batch(reduced, load_ts)
     hub_rows = batch.select(CUSTOMER_HK, "customer_id", v.LOAD_TS, v.SOURCE)
-    insert_new(ws, HUB_CUSTOMER, hub_rows, CUSTOMER_HK)
-    changes = v.satellite_changes(ws.table(SAT_CUSTOMER), batch.drop("customer_id"), CUSTOMER_HK, compare)
+    insert_new(ws, HUB_CUSTOMER, hub_rows, CUSTOMER_HK, small)
+    changes = v.satellite_changes(ws.table(SAT_CUSTOMER), batch.drop("customer_id"), CUSTOMER_HK, compare, small)
     t.append_table(ws, SAT_CUSTOMER, changes.select(*SAT_COLUMNS))
 
 
@@ -162,7 +173,7 @@ def _append_first_batch(spark: SparkSession, folder: str, compare: str) -> DataF
     insert_new(ws, HUB_CUSTOMER, hub_customer_rows(src), CUSTOMER_HK)
     store_customer_satellite(ws, src)
     times = batch_micros(src.customer_updates())
-    load_customer_batch(ws, src, 1, F.timestamp_micros(F.lit(times[1])), compare)
+    load_customer_batch(ws, first_customer_batch(src), F.timestamp_micros(F.lit(times[1])), compare)
     return ws.table(SAT_CUSTOMER).select(*SAT_COLUMNS)
 
 
@@ -178,12 +189,14 @@ def customer_vault_stored(ws: Workspace, src: RetailSources) -> None:
     """Hub and satellite after every CRM batch, applied in order, stored after each."""
     insert_new(ws, HUB_CUSTOMER, hub_customer_rows(src), CUSTOMER_HK)
     store_customer_satellite(ws, src)
+    small = stage_batches(ws, "customer_batches", customer_batches(src))
     times = batch_micros(src.customer_updates())
     previous = None
     for batch_no in sorted(times):
         if previous is not None and times[batch_no] <= previous:
             raise ValueError(f"batch {batch_no} is not later than the batch before it")
-        load_customer_batch(ws, src, batch_no, F.timestamp_micros(F.lit(times[batch_no])))
+        load_customer_batch(ws, staged_batch(ws, "customer_batches", batch_no),
+                            F.timestamp_micros(F.lit(times[batch_no])), small=small.get(batch_no, True))
         previous = times[batch_no]
 
 
@@ -198,12 +211,14 @@ def hub_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     src = RetailSources(spark, folder)
     ws = Workspace(spark, prefix="vault")
     insert_new(ws, HUB_CUSTOMER, hub_customer_rows(src), CUSTOMER_HK)
+    keys = src.customer_updates().filter(F.col("customer_id").isNotNull() & F.col("batch_no").isNotNull())
+    small = stage_batches(ws, "customer_keys", keys.select("customer_id", "batch_no").distinct())
     times = batch_micros(src.customer_updates())
     for batch_no in sorted(times):
-        b = scd.prepare_batch(src.customer_updates(), "customer_id", CUSTOMER_ATTRS, batch_no, hash_col=None)
-        rows = b.select(hash_key("customer_id").alias(CUSTOMER_HK), "customer_id",
-                        F.timestamp_micros(F.lit(times[batch_no])).alias(v.LOAD_TS), F.lit(CRM).alias(v.SOURCE))
-        insert_new(ws, HUB_CUSTOMER, rows, CUSTOMER_HK)
+        rows = staged_batch(ws, "customer_keys", batch_no).select(
+            hash_key("customer_id").alias(CUSTOMER_HK), "customer_id",
+            F.timestamp_micros(F.lit(times[batch_no])).alias(v.LOAD_TS), F.lit(CRM).alias(v.SOURCE))
+        insert_new(ws, HUB_CUSTOMER, rows, CUSTOMER_HK, small.get(batch_no, True))
     return ws.table(HUB_CUSTOMER)
 
 
@@ -273,12 +288,13 @@ def product_satellite_stored(ws: Workspace, src: RetailSources) -> DataFrame:
     rows = src.product_updates().withColumn(PRODUCT_HK, hash_key("product_id"))
     batches = pick_one(rows.filter(F.col("product_id").isNotNull()).select(PRODUCT_HK, *PRODUCT_ATTRS, "sent_at", "batch_no"),
                        [PRODUCT_HK, "batch_no"], PRODUCT_BATCH_ORDER)
+    small = stage_batches(ws, "product_batches", batches)
 
     def step(sat: DataFrame, batch_no: int, load_ts: Column) -> DataFrame:
-        b = batches.filter(F.col("batch_no") == batch_no).select(
+        b = staged_batch(ws, "product_batches", batch_no).select(
             PRODUCT_HK, product_hash_diff().alias(v.HASH_DIFF), *PRODUCT_ATTRS,
             load_ts.alias(v.LOAD_TS), F.lit(ERP).alias(v.SOURCE))
-        return v.satellite_changes(sat, b, PRODUCT_HK, "latest").select(*PRODUCT_SAT_COLUMNS)
+        return v.satellite_changes(sat, b, PRODUCT_HK, "latest", small.get(batch_no, True)).select(*PRODUCT_SAT_COLUMNS)
 
     return apply_in_order(ws, SAT_PRODUCT, batch_micros(src.product_updates()), step, check=False, append=True)
 
@@ -332,7 +348,7 @@ def data_vault_load(spark: SparkSession, folder: str, ws: Workspace | None = Non
     if not ws.exists(SAT_LINK):
         t.write_new_table(ws, SAT_LINK, sat_link_rows(src))
     times = batch_micros(src.customer_updates())
-    load_customer_batch(ws, src, 1, F.timestamp_micros(F.lit(times[1])))
+    load_customer_batch(ws, first_customer_batch(src), F.timestamp_micros(F.lit(times[1])))
     parts = []
     for name in (HUB_CUSTOMER, HUB_PRODUCT, SAT_CUSTOMER, SAT_PRODUCT, LINK_ORDER, SAT_LINK):
         df = ws.table(name)

@@ -61,6 +61,7 @@ class Workspace:
         self.spark = spark
         self.name = name or f"{prefix}_{uuid.uuid4().hex[:12]}"
         self.location = f"{storage_root(spark)}/warehouse/{self.name}.db"
+        self._versions: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION '{self.location}'")
 
     def qualified(self, table: str) -> str:
@@ -75,3 +76,20 @@ class Workspace:
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
+
+    def new_version_path(self, table: str) -> str:
+        """A fresh folder for the next version of ``table``, owned by this workspace."""
+        path = f"{self.location}/{table}__v{uuid.uuid4().hex[:12]}"
+        self._versions.add(path)
+        return path
+
+    def forget_version(self, path: str) -> None:
+        """Remove a version folder that this workspace wrote and no table uses any more."""
+        bare = path.removeprefix("file:")
+        owned = {p.removeprefix("file:") for p in self._versions}
+        if bare not in owned:
+            return
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        self._versions.discard(path)

@@ -3,11 +3,11 @@
 Tables are plain Parquet data-source tables in a :class:`Workspace`
 database.  Plain Parquet has no transaction log, so ``MERGE`` and
 ``UPDATE`` are expressed as "compute the next state with joins, then
-replace".  Replacing a table that the new state reads from goes through a
-staging table: the new rows are written completely first, and only then
-copied over the target.  If the job dies between the two writes the staging
-table still holds the complete new state.  This assumes one writer per
-table; it is weaker than a transactional table format.
+replace".  A replace writes the complete new state first (to a fresh
+version folder, or to a staging table when the schema changes) and only
+then switches the table to it, so a job that dies mid-way leaves the old
+state readable.  This assumes one writer per table; it is weaker than a
+transactional table format.
 """
 
 from __future__ import annotations
@@ -39,10 +39,22 @@ def insert_by_position(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
 
 
 def overwrite_table(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
-    """Replace a table's rows (and schema) with ``df``.
+    """Replace a table's rows with ``df``; safe when ``df`` reads the table itself.
 
-    Safe when ``df`` reads the table itself: the rows are staged first.
+    When the columns are unchanged the new rows are written completely to a
+    fresh folder and the table is then repointed to it (one write and a
+    metadata switch); the previous folder is removed only if this workspace
+    wrote it.  Otherwise the rows are staged in a table first and then copied
+    over the target, which also replaces the schema.
     """
+    if ws.exists(name) and _same_columns(ws.table(name), df):
+        old = _location(ws, name)
+        new = ws.new_version_path(name)
+        df.select(*ws.table(name).columns).write.mode("errorifexists").parquet(new)
+        ws.spark.sql(f"ALTER TABLE {ws.qualified(name)} SET LOCATION '{new}'")
+        ws.spark.catalog.refreshTable(ws.qualified(name))
+        ws.forget_version(old)
+        return ws.table(name)
     staging = name + STAGING_SUFFIX
     df.write.mode("overwrite").format("parquet").saveAsTable(ws.qualified(staging))
     ws.spark.table(ws.qualified(staging)).write.mode("overwrite").format("parquet").saveAsTable(
@@ -52,6 +64,17 @@ def overwrite_table(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
     return ws.table(name)
 
 
+def _same_columns(table: DataFrame, df: DataFrame) -> bool:
+    have = {(f.name.lower(), f.dataType.simpleString()) for f in table.schema.fields}
+    new = {(f.name.lower(), f.dataType.simpleString()) for f in df.schema.fields}
+    return have == new
+
+
+def _location(ws: Workspace, name: str) -> str:
+    rows = ws.spark.sql(f"DESCRIBE TABLE EXTENDED {ws.qualified(name)}").filter("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else ""
+
+
 def write_new_table(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as table ``name``, replacing it; ``df`` must not read it."""
     df.write.mode("overwrite").format("parquet").saveAsTable(ws.qualified(name))
