@@ -1,10 +1,10 @@
 """Profiling, deduplication and key checks.
 
-Deduplication with a total order (:func:`pick_one`) is an aggregation, not a
-window: ``groupBy(key).agg(max(struct(order..., row...)))``.  Spark runs the
-partial aggregate before the shuffle, so a key that holds a large share of
-the rows is reduced to one row per input partition before it moves, and no
-single task ever has to hold a whole hot group.
+Deduplication with a total order (:func:`pick_one`) is ``row_number() = 1``
+over the key.  Spark plans it with a partial ``WindowGroupLimit`` before the
+shuffle, so a key that holds a large share of the rows is reduced to one row
+per input partition before it moves, and no single task ever has to hold a
+whole hot group.
 """
 
 from __future__ import annotations
@@ -36,42 +36,15 @@ def pick_one(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFrame:
     defaults to NULL lowest, that is NULL last.  Give a total order so the
     choice is repeatable.  NULL keys form one group, as in ``groupBy``.
     """
-    specs = [_order_spec(s) for s in order]
-    directions = {d for _, d, _ in specs}
-    if len(directions) > 1:
-        return _pick_one_window(df, keys, specs)
-    direction = directions.pop() if directions else ASC
-    parts: list[Column] = []
-    source: dict[str, str] = {}
-    for i, (name, _, nulls) in enumerate(specs):
-        # Inside a struct NULL sorts lowest.  A flag in front moves NULLs to
-        # the other end where the requested placement differs.
-        null_lowest = (nulls == "nulls_first") if direction == ASC else (nulls == "nulls_last")
-        if not null_lowest:
-            # min() then skips NULLs (flag true sorts last); max() takes them first.
-            parts.append(F.col(name).isNull().alias(f"_o{i}n"))
-        parts.append(F.col(name).alias(f"_o{i}"))
-        source.setdefault(name, f"_o{i}")
-    # Columns already in the ordering are not carried twice through the shuffle.
-    payload = [c for c in df.columns if c not in keys and c not in source]
-    best = F.struct(*parts, *[F.col(c) for c in payload])
-    agg = F.max(best) if direction == DESC else F.min(best)
-    picked = {c: F.col(f"_best.{source.get(c, c)}").alias(c) for c in df.columns if c not in keys}
-    return df.groupBy(*keys).agg(agg.alias("_best")).select(
-        *[F.col(c) if c in keys else picked[c] for c in df.columns]
-    )
-
-
-def _pick_one_window(df: DataFrame, keys: Sequence[str], specs) -> DataFrame:
     cols = []
-    for name, direction, nulls in specs:
+    for name, direction, nulls in (_order_spec(s) for s in order):
         c = F.col(name)
         if direction == ASC:
             cols.append(c.asc_nulls_first() if nulls == "nulls_first" else c.asc_nulls_last())
         else:
             cols.append(c.desc_nulls_first() if nulls == "nulls_first" else c.desc_nulls_last())
     w = Window.partitionBy(*keys).orderBy(*cols)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence | None = None) -> DataFrame:

@@ -112,8 +112,9 @@ def apply_in_order(ws: Workspace, table: str, times: dict[int, int],
 
 
 def dimension_copy(ws: Workspace, src: RetailSources, copy: str, frame: DataFrame | None = None) -> DataFrame:
-    """Store the dimension and an independent copy that merges may change."""
-    t.write_new_table(ws, DIM, frame if frame is not None else customer_dim(src))
+    """Store the dimension (once per workspace) and an independent copy that merges may change."""
+    if not ws.exists(DIM):
+        t.write_new_table(ws, DIM, frame if frame is not None else customer_dim(src))
     return t.clone_table(ws, DIM, copy)
 
 

@@ -47,7 +47,9 @@ def overwrite_table(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
     wrote it.  Otherwise the rows are staged in a table first and then copied
     over the target, which also replaces the schema.
     """
-    if ws.exists(name) and _same_columns(ws.table(name), df):
+    if not ws.exists(name):
+        return write_new_table(ws, name, df)
+    if _same_columns(ws.table(name), df):
         old = _location(ws, name)
         new = ws.new_version_path(name)
         df.select(*ws.table(name).columns).write.mode("errorifexists").parquet(new)
