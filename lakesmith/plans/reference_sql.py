@@ -485,6 +485,7 @@ def load_all() -> dict[str, str]:
         "scd2_stage_changes": SCD2_STAGE_CHANGES_SQL,
         "scd2_all_batches": SCD2_ALL_BATCHES_SQL,
         "scd2_point_in_time": SCD2_POINT_IN_TIME_SQL,
+        "scd2_history_backfill": SCD2_ALL_BATCHES_SQL,
         "sales_as_of_customer_version": SALES_AS_OF_CUSTOMER_VERSION_SQL,
         "hub_customer": HUB_CUSTOMER_SQL,
         "hub_product": HUB_PRODUCT_SQL,

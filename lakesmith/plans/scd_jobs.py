@@ -307,6 +307,15 @@ def customer_history_replay(src: RetailSources) -> DataFrame:
                            "_seq", "_ts", columns=SCD2_COLUMNS)
 
 
+def scd2_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The full type 2 customer history rebuilt from the snapshot and every batch in one pass.
+
+    The backfill path: the same rows as applying the batches one by one, for
+    rebuilding a lost or corrected history without 24 sequential loads.
+    """
+    return customer_history_replay(RetailSources(spark, folder))
+
+
 def scd2_point_in_time(spark: SparkSession, folder: str, as_of: str = "2026-01-01T00:00:00Z") -> DataFrame:
     history = customer_history_replay(RetailSources(spark, folder))
     return scd.as_of(history, instant(as_of)).select("customer_id", "customer_name", "city", scd.START)

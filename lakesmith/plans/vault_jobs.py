@@ -320,6 +320,37 @@ def link_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return insert_new(ws, LINK_ORDER, feed_link_rows(src), LINK_HK).select(*LINK_COLUMNS)
 
 
+def link_satellite_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the order lines of newly landed feed orders to the link satellite, insert-only.
+
+    Starts from the first load of the link satellite; each valid feed line is
+    hashed as in the order link, and a (link hash, order time, quantity) row
+    not stored yet (NULLs equal) is appended with the feed's load time.
+    """
+    src = RetailSources(spark, folder)
+    ws = Workspace(spark, prefix="vault")
+    t.write_new_table(ws, SAT_LINK, sat_link_rows(src))
+    parsed = parse_order_lines(src.order_feed()).filter(F.col("reason").isNull())
+    lines = order_link_lines(parsed.select("order_id", "customer_id", "order_date", "items"))
+    new = v.link_satellite(lines, LINK_HK, ["order_date", "quantity"], WEB, instant(FEED_LOAD))
+    stored = ws.table(SAT_LINK).select(LINK_HK, "order_date", "quantity").join(
+        new.select(LINK_HK).distinct(), LINK_HK, "left_semi")
+    keys = [LINK_HK, "order_date", "quantity"]
+    cond = [new[c].eqNullSafe(stored[c]) for c in keys]
+    return t.append_table(ws, SAT_LINK, new.join(stored, cond, "left_anti"))
+
+
+def satellite_orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer satellite rows whose hash key has no hub row, after every batch.
+
+    The referential check in the other direction from orphan links: every
+    satellite row must hang off a hub key, so a correct load gives no rows.
+    """
+    src = RetailSources(spark, folder)
+    return customer_satellite_replay(src).join(customer_hub_replay(src).select(CUSTOMER_HK), CUSTOMER_HK,
+                                               "left_anti")
+
+
 def vault_orphan_links(spark: SparkSession, folder: str) -> DataFrame:
     src = RetailSources(spark, folder)
     links = link_order_rows(src.web_orders(), instant(FIRST_LOAD))

@@ -303,3 +303,24 @@ def scd1_all_batches(folder: str) -> list[tuple]:
             if k not in dim or dim[k][3] != h:
                 dim[k] = (k, r["customer_name"], r["city"], h)
     return list(dim.values())
+
+
+def link_hash(order_id, customer_id, product_id) -> str:
+    return sha("||".join(U(x) for x in (order_id, customer_id, product_id)))
+
+
+def link_satellite_rows(folder: str, source: str) -> list[tuple]:
+    """Distinct (link hash, order time, quantity) rows of raw orders or valid feed lines."""
+    if source == "web_orders":
+        orders = [(r["order_id"], r["customer_id"], order_time(r["order_date"]), r["items"])
+                  for r in rows(folder, "web_orders")]
+        load = FIRST_LOAD
+        orders = [(o, c, d, [(i["product_id"], i["quantity"]) for i in its] if its else its) for o, c, d, its in orders]
+    else:
+        orders = [(o, c, d, its) for _, _, o, c, d, its in feed_orders(folder)]
+        load = FEED_LOAD
+    out = {}
+    for o, c, d, its in orders:
+        for pid, q in its or []:
+            out[(link_hash(o, c, pid), d, q, load, "WEB_SHOP")] = None
+    return list(out)

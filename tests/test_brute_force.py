@@ -180,3 +180,16 @@ def test_data_vault_load_counts(spark, folder):
     assert got["hub_customer"][0] == got["hub_customer"][1]
     assert got["link_order"][0] == vault_jobs.link_order(spark, folder).count()
     assert got["sat_product_details"][0] == vault_jobs.sat_product_details(spark, folder).count()
+
+
+def test_satellite_has_no_orphan_rows(spark, folder):
+    assert vault_jobs.satellite_orphan_rows(spark, folder).count() == 0
+
+
+def test_link_satellite_incremental_load(spark, folder):
+    got = vault_jobs.link_satellite_incremental_load(spark, folder)
+    first = brute.link_satellite_rows(folder, "web_orders")
+    feed = brute.link_satellite_rows(folder, "order_feed")
+    have = {r[:3] for r in first}
+    expected = list(first) + [r for r in dict.fromkeys(feed) if r[:3] not in have]
+    assert as_bag(got) == bag(expected)
