@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesmith.functions.keys import composite_key, row_hash
-from lakesmith.functions.values import mask_prefix, parse_order_time
+from lakesmith.functions.values import mask_prefix, mask_when, parse_order_time
 from lakesmith.operators.quality import drop_null_keys, pick_one
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "items", "received_at", "source_file"]
@@ -139,7 +139,7 @@ def sales_performance(
     if reveal is None:
         name = mask_prefix("customer_name").alias("Masked_Customer_Name")
     else:
-        name = (F.col("customer_name") if reveal else mask_prefix("customer_name")).alias("Customer_Name")
+        name = mask_when("customer_name", F.lit(not reveal)).alias("Customer_Name")
     return joined.select(
         F.col("order_id").alias("Order_Number"),
         F.col("order_date").alias("Order_Date"),

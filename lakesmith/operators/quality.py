@@ -66,6 +66,27 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.filter(cond)
 
 
+def enforce_schema(df: DataFrame, schema: T.StructType | str, reason_col: str = "reason") -> DataFrame:
+    """Cast every declared field by name and flag rows that break the schema.
+
+    A row is rejected when a declared field is missing from ``df`` or a
+    non-NULL value does not convert to the declared type (a NULL stays a
+    valid NULL).  ``reason_col`` names the first failing field as
+    ``bad_<field>``, NULL for a valid row; values are the converted ones.
+    Split with ``filter(reason IS NULL)`` / ``IS NOT NULL``.
+    """
+    declared = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    missing = [f.name for f in declared.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"input lacks declared columns {missing}")
+    casts = {f.name: F.col(f"`{f.name}`").try_cast(f.dataType) for f in declared.fields}
+    reason = F.lit(None).cast("string")
+    for f in reversed(declared.fields):
+        broken = F.col(f"`{f.name}`").isNotNull() & casts[f.name].isNull()
+        reason = F.when(broken, F.lit(f"bad_{f.name}")).otherwise(reason)
+    return df.select(*[casts[f.name].alias(f.name) for f in declared.fields], reason.alias(reason_col))
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "row_count") -> DataFrame:
     """Keys held by more than one row, with their row counts.  NULL is a group."""
     return (

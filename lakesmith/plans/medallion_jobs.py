@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.functions.values import parse_order_time
 from lakesmith.operators import medallion as m
 from lakesmith.operators import quality as q
 from lakesmith.operators import serving as s
 from lakesmith.plans.retail import RetailSources
 from lakesmith.session import Workspace
+from lakesmith.sources import files
 from lakesmith.sources import tables as t
 
 BRONZE_CUSTOMERS = "bronze_customers"
@@ -30,6 +32,26 @@ GOLD_VIEW = "v_serving_sales_performance"
 # ---------------------------------------------------------------- Bronze
 
 
+def bronze_ingest(ws: Workspace, path: str, fmt: str, table: str, schema=None,
+                  time_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Land any export (CSV, JSON lines or Parquet) in a Bronze table, dirty rows included.
+
+    Each row is stamped with the file it was physically read from, on the
+    scan itself; ``time_columns`` holding ISO-8601 text are parsed to UTC
+    timestamps (malformed text becomes NULL).  Appends; a rerun appends the
+    same rows again.
+    """
+    df = files.read_source(ws.spark, path, fmt, schema)
+    if fmt == "csv" and schema is not None:
+        # Columns cast by name from text lose the scan's hidden metadata; stamp it on a fresh scan.
+        df = files.with_lineage(files.read_source(ws.spark, path, "csv", None)).select(
+            *[F.col(f"`{c}`").cast(t).alias(c) for c, t in df.dtypes], files.LINEAGE_COLUMN)
+    else:
+        df = files.with_lineage(df)
+    df = df.withColumns({c: parse_order_time(c) for c in time_columns})
+    return t.append_table(ws, table, df)
+
+
 def land_customers(ws: Workspace, src: RetailSources) -> DataFrame:
     """Append the CRM export to Bronze unchanged, with each row's file path."""
     return t.append_table(ws, BRONZE_CUSTOMERS, src.crm_customers(lineage=True))

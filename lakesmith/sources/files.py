@@ -65,6 +65,17 @@ def read_csv(
     return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
+def read_source(spark: SparkSession, path: str, fmt: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read a source export of format ``csv``, ``json`` or ``parquet``."""
+    if fmt == "csv":
+        return read_csv(spark, path, schema, infer=schema is None)
+    if fmt == "json":
+        return read_json(spark, path, schema)
+    if fmt == "parquet":
+        return read_parquet(spark, path)
+    raise ValueError(f"unknown source format {fmt!r}")
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """A table or view by short, two- or three-part name."""
     return spark.table(name)

@@ -321,3 +321,42 @@ def test_point_in_time_generates_covered_snapshots(spark):
     pit = v.point_in_time(sat, "customer_hash_key", ["2025-04-01T00:00:00Z", "2025-07-01T00:00:00Z"], ["city"])
     got = sorted((r.snapshot_ts.month, r.city) for r in pit.collect())
     assert got == [(4, "A"), (7, "C")]  # ties on load time go to the greatest hash_diff
+
+
+def test_enforce_schema_splits_valid_and_rejected(spark):
+    # Made-up raw text rows with deliberately broken values.
+    raw = spark.createDataFrame([("1", "2025-01-01T00:00:00Z", "3"), ("x", "2025-01-01T00:00:00Z", "3"),
+                                 ("2", "not a time", "4"), ("3", None, None)], "id string, ts string, q string")
+    out = q.enforce_schema(raw, "id bigint, ts timestamp, q int")
+    got = {r.id: r.reason for r in out.collect()}
+    assert got == {1: None, None: "bad_id", 2: "bad_ts", 3: None}
+    assert out.schema["q"].dataType.simpleString() == "int"
+
+
+def test_bronze_ingest_reads_every_format_with_lineage(spark, tmp_path):
+    from lakesmith.plans.medallion_jobs import bronze_ingest
+    from lakesmith.session import Workspace
+    from lakesmith.sources import files
+
+    df = spark.createDataFrame([(1, "Ann", D), (2, None, "31/12/2025"), (2, None, "31/12/2025")],
+                               "customer_id bigint, customer_name string, order_date string")
+    ws = Workspace(spark, prefix="test")
+    for fmt, write in (("csv", files.export_csv), ("json", files.export_json), ("parquet", files.export_parquet)):
+        path = str(tmp_path / fmt)
+        write(df, path)
+        schema = "customer_id bigint, customer_name string, order_date string"
+        got = bronze_ingest(ws, path, fmt, f"bronze_{fmt}", schema if fmt != "parquet" else None,
+                            time_columns=("order_date",))
+        rows = sorted((r.customer_id, r.customer_name, r.order_date) for r in got.collect())
+        assert rows == [(1, "Ann", dt.datetime(2026, 6, 1)), (2, None, None), (2, None, None)], fmt
+        assert got.filter(F.col("source_file_path").isNull()).count() == 0
+        again = bronze_ingest(ws, path, fmt, f"bronze_{fmt}", schema if fmt != "parquet" else None,
+                              time_columns=("order_date",))
+        assert again.count() == 6  # append-only: a rerun lands the rows again
+
+
+def test_mask_when(spark):
+    from lakesmith.functions.values import mask_when
+
+    df = spark.createDataFrame([("Annabel", True), ("Annabel", False), (None, True)], "n string, hide boolean")
+    assert [r[0] for r in df.select(mask_when("n", F.col("hide"))).collect()] == ["Ann***", "Annabel", None]
