@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesmith.functions.keys import row_hash
-from lakesmith.operators.merge import explode_merge, insert_rows, matched_keys, merge_insert, merge_upsert
+from lakesmith.operators.merge import explode_merge, insert_rows, merge_insert, merge_upsert
 from lakesmith.operators.quality import drop_null_keys, hint_small, pick_one
 
 IS_CURRENT = "is_current"
@@ -366,7 +366,6 @@ __all__ = [
     "join_as_of",
     "join_current",
     "last_state",
-    "matched_keys",
     "prepare_batch",
     "scd0",
     "scd1",

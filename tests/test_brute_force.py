@@ -193,3 +193,16 @@ def test_link_satellite_incremental_load(spark, folder):
     have = {r[:3] for r in first}
     expected = list(first) + [r for r in dict.fromkeys(feed) if r[:3] not in have]
     assert as_bag(got) == bag(expected)
+
+
+def test_last_state_replay_equals_batch_by_batch_upsert(spark, folder):
+    from lakesmith.operators import scd
+
+    src = RetailSources(spark, folder)
+    attrs = ["product_name", "category", "price"]
+    initial = scd_jobs.normalised_products(src).select(
+        "product_id", *attrs, F.col("exported_at").alias("last_changed"), F.lit(0).alias("_seq"))
+    changes = scd_jobs.product_batches(src).select(
+        "product_id", *attrs, F.col("sent_at").alias("last_changed"), F.col("batch_no").alias("_seq"))
+    got = scd.last_state(initial, changes, "product_id", "_seq").drop("_seq")
+    assert as_bag(got) == bag(brute.products_upserted(folder))
