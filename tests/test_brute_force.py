@@ -206,3 +206,28 @@ def test_last_state_replay_equals_batch_by_batch_upsert(spark, folder):
         "product_id", *attrs, F.col("sent_at").alias("last_changed"), F.col("batch_no").alias("_seq"))
     got = scd.last_state(initial, changes, "product_id", "_seq").drop("_seq")
     assert as_bag(got) == bag(brute.products_upserted(folder))
+
+
+def test_medallion_rerun_appends_bronze_but_keeps_silver_and_gold(spark, folder):
+    from lakesmith.session import Workspace
+
+    src = RetailSources(spark, folder)
+    ws = Workspace(spark, prefix="rerun")
+    first = as_bag(medallion_jobs.run_medallion(ws, src))
+    n_bronze = ws.table(medallion_jobs.BRONZE_ORDERS).count()
+    second = as_bag(medallion_jobs.run_medallion(ws, src))
+    assert ws.table(medallion_jobs.BRONZE_ORDERS).count() == 2 * n_bronze
+    assert first == second
+
+
+def test_vault_rerun_gives_the_same_tables(spark, folder):
+    from lakesmith.session import Workspace
+
+    ws = Workspace(spark, prefix="rerun")
+    tables = ["hub_customer", "hub_product", "sat_customer_details", "sat_product_details", "link_order",
+              "sat_link_order_details"]
+    counts = {r.table_name: (r.row_count, r.distinct_keys) for r in vault_jobs.data_vault_load(spark, folder, ws).collect()}
+    before = {name: as_bag(ws.table(name)) for name in tables}
+    again = {r.table_name: (r.row_count, r.distinct_keys) for r in vault_jobs.data_vault_load(spark, folder, ws).collect()}
+    assert again == counts
+    assert {name: as_bag(ws.table(name)) for name in tables} == before
