@@ -75,7 +75,7 @@ def enforce_schema(df: DataFrame, schema: T.StructType | str, reason_col: str =
     ``bad_<field>``, NULL for a valid row; values are the converted ones.
     Split with ``filter(reason IS NULL)`` / ``IS NOT NULL``.
     """
-    declared = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    declared = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
     missing = [f.name for f in declared.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"input lacks declared columns {missing}")

@@ -58,7 +58,7 @@ def read_csv(
     if schema is None:
         return reader.option("inferSchema", infer).csv(path)
     text = reader.option("inferSchema", False).csv(path)
-    declared = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    declared = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
     missing = [f.name for f in declared.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"CSV header lacks declared columns {missing}")
