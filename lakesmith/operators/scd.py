@@ -185,8 +185,21 @@ def scd2(history: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str], l
     """
     flag = F.coalesce(F.col(IS_CURRENT), F.lit(False))
     closed = history.filter(~flag)
-    current = history.filter(flag)
-    fields = history.schema.fields
+    step = scd2_step(history.filter(flag), batch, key, attrs, load_ts, hash_col, by_value, small)
+    return closed.unionByName(step)
+
+
+def scd2_step(current: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str], load_ts: Column,
+              hash_col: str | None = "row_hash", by_value: bool = False, small: bool | None = None) -> DataFrame:
+    """The current versions after a batch, plus the versions the batch closed.
+
+    ``current`` holds only open versions.  The result's closed rows
+    (``is_current`` false) are exactly the versions closed at ``load_ts``;
+    its open rows are the next current versions.  A store that keeps closed
+    versions apart appends the first and replaces its current versions with
+    the second, so closed history is never rewritten.
+    """
+    fields = current.schema.fields
     carried = set(attrs) | ({hash_col} if hash_col else set())
 
     def version(is_new: bool) -> Column:
@@ -216,7 +229,7 @@ def scd2(history: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str], l
         current, batch, [key],
         values={IS_CURRENT: F.lit(True), START: load_ts, END: F.lit(None)}, small=small,
     )
-    return closed.unionByName(updated).unionByName(opened)
+    return updated.unionByName(opened)
 
 
 def scd2_stage(history: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str], load_ts: Column,
@@ -374,6 +387,7 @@ __all__ = [
     "scd2_init",
     "scd2_replay",
     "scd2_stage",
+    "scd2_step",
     "scd3",
     "scd3_by_value",
 ]

@@ -111,6 +111,65 @@ def apply_in_order(ws: Workspace, table: str, times: dict[int, int],
     return ws.table(table)
 
 
+class HistoryStore:
+    """A stored type 2 history: closed versions append-only, current versions replaced.
+
+    The history is published as one view over two tables, ``<name>_closed``
+    and ``<name>_current``.  A batch appends the versions it closes and
+    replaces only the current versions, so its cost grows with the number of
+    keys and the batch, not with the length of the history, and closed
+    versions are never rewritten.
+    """
+
+    def __init__(self, ws: Workspace, name: str):
+        self.ws, self.name = ws, name
+        self.closed, self.current = f"{name}_closed", f"{name}_current"
+
+    def create(self, initial: DataFrame) -> DataFrame:
+        flag = F.coalesce(F.col(scd.IS_CURRENT), F.lit(False))
+        t.write_new_table(self.ws, self.current, initial.filter(flag))
+        t.write_new_table(self.ws, self.closed, initial.filter(~flag))
+        query = (f"SELECT * FROM {self.ws.qualified(self.closed)} "
+                 f"UNION ALL SELECT * FROM {self.ws.qualified(self.current)}")
+        return t.create_view(self.ws, self.name, query)
+
+    def apply(self, batch: DataFrame, key: str, attrs, load_ts: Column, hash_col: str | None = "row_hash",
+              by_value: bool = False, small: bool | None = None, once: bool = True) -> None:
+        """Apply one batch.  With ``once`` (batch load times strictly increase)
+        a batch whose closings are already stored does not append them again,
+        so re-running a batch that failed half-way is safe."""
+        step = scd.scd2_step(self.ws.table(self.current), batch, key, attrs, load_ts, hash_col, by_value, small)
+        already = once and self.ws.table(self.closed).filter(F.col(scd.END) == load_ts).limit(1).count() > 0
+        if not already:
+            t.append_table(self.ws, self.closed, step.filter(~F.col(scd.IS_CURRENT)))
+        t.overwrite_table(self.ws, self.current, step.filter(F.col(scd.IS_CURRENT)))
+
+    def table(self) -> DataFrame:
+        return self.ws.table(self.name)
+
+
+def apply_history_in_order(store: HistoryStore, times: dict[int, int], batch_for, key: str, attrs,
+                           small: dict[int, bool], hash_col: str | None = "row_hash", by_value: bool = False,
+                           check: bool = True) -> DataFrame:
+    """Apply batches to a :class:`HistoryStore` strictly in batch order, storing after each.
+
+    With ``check`` a batch not later than the current versions (or than the
+    batch before it) is rejected.
+    """
+    previous = None
+    for batch_no in sorted(times):
+        us = times[batch_no]
+        if check:
+            if previous is not None and us <= previous:
+                raise ValueError(f"batch {batch_no} is not later than the batch before it")
+            if previous is None:
+                check_later(store.ws, store.current, us)
+        store.apply(batch_for(batch_no), key, attrs, micros_literal(us), hash_col, by_value,
+                    small.get(batch_no, True), once=check)
+        previous = us
+    return store.table()
+
+
 def dimension_copy(ws: Workspace, src: RetailSources, copy: str, frame: DataFrame | None = None) -> DataFrame:
     """Store the dimension (once per workspace) and an independent copy that merges may change."""
     if not ws.exists(DIM):
@@ -280,13 +339,12 @@ def first_merge_into_empty_target(spark: SparkSession, folder: str) -> DataFrame
 
 def customer_history_stored(ws: Workspace, src: RetailSources, table: str = "customer_history") -> DataFrame:
     """Type 2 customer history, applying every batch in order and storing it after each."""
-    t.write_new_table(ws, table, scd.scd2_init(customer_dim(src), instant(FIRST_LOAD)))
+    store = HistoryStore(ws, table)
+    store.create(scd.scd2_init(customer_dim(src), instant(FIRST_LOAD)))
     small = stage_batches(ws, "customer_batches", customer_batches(src))
-    times = batch_micros(src.customer_updates())
-    return apply_in_order(
-        ws, table, times,
-        lambda h, b, ts: scd.scd2(h, staged_batch(ws, "customer_batches", b), "customer_id", CUSTOMER_ATTRS, ts,
-                                  small=small.get(b, True)),
+    return apply_history_in_order(
+        store, batch_micros(src.customer_updates()), lambda b: staged_batch(ws, "customer_batches", b),
+        "customer_id", CUSTOMER_ATTRS, small,
     )
 
 
@@ -376,15 +434,13 @@ def product_history_replay(src: RetailSources) -> DataFrame:
 
 
 def product_history_stored(ws: Workspace, src: RetailSources, table: str = "product_history") -> DataFrame:
-    t.write_new_table(ws, table, scd.scd2_init(
-        normalised_products(src).select("product_id", *PRODUCT_ATTRS), instant(FIRST_LOAD)))
+    store = HistoryStore(ws, table)
+    store.create(scd.scd2_init(normalised_products(src).select("product_id", *PRODUCT_ATTRS), instant(FIRST_LOAD)))
     small = stage_batches(ws, "product_batches", product_batches(src))
-    return apply_in_order(
-        ws, table, batch_micros(src.product_updates()),
-        lambda h, b, ts: scd.scd2(h, staged_batch(ws, "product_batches", b).drop("sent_at"),
-                                  "product_id", PRODUCT_ATTRS, ts, hash_col=None, by_value=True,
-                                  small=small.get(b, True)),
-        check=False,
+    return apply_history_in_order(
+        store, batch_micros(src.product_updates()),
+        lambda b: staged_batch(ws, "product_batches", b).drop("sent_at"),
+        "product_id", PRODUCT_ATTRS, small, hash_col=None, by_value=True, check=False,
     )
 
 
