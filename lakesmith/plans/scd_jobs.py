@@ -112,37 +112,63 @@ def apply_in_order(ws: Workspace, table: str, times: dict[int, int],
 
 
 class HistoryStore:
-    """A stored type 2 history: closed versions append-only, current versions replaced.
-
-    The history is published as one view over two tables, ``<name>_closed``
-    and ``<name>_current``.  A batch appends the versions it closes and
-    replaces only the current versions, so its cost grows with the number of
-    keys and the batch, not with the length of the history, and closed
-    versions are never rewritten.
+    """A stored type 2 history whose closed versions are never rewritten.
+
+    Each batch's step (the versions it closes plus the next current
+    versions) is written once, split by ``is_current`` into a new version
+    folder.  Its closed part is then registered as one more partition of the
+    append-only ``<name>_closed`` table and ``<name>_current`` is repointed to
+    its current part; both are catalog operations.  The history is the view
+    ``<name>`` over the two tables.  A batch costs one write that grows with
+    the number of keys and the batch, not with the length of the history, and
+    re-running a batch that failed half-way registers nothing twice.
     """
 
     def __init__(self, ws: Workspace, name: str):
         self.ws, self.name = ws, name
         self.closed, self.current = f"{name}_closed", f"{name}_current"
+        self.columns: list[str] = []
 
     def create(self, initial: DataFrame) -> DataFrame:
-        flag = F.coalesce(F.col(scd.IS_CURRENT), F.lit(False))
-        t.write_new_table(self.ws, self.current, initial.filter(flag))
-        t.write_new_table(self.ws, self.closed, initial.filter(~flag))
-        query = (f"SELECT * FROM {self.ws.qualified(self.closed)} "
-                 f"UNION ALL SELECT * FROM {self.ws.qualified(self.current)}")
+        self.columns = initial.columns
+        data = [f for f in initial.schema.fields if f.name != scd.IS_CURRENT]
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data)
+        folder = self._write_step(initial)
+        spark, q = self.ws.spark, self.ws.qualified
+        spark.sql(f"CREATE TABLE {q(self.current)} ({ddl}) USING parquet LOCATION '{folder}/{scd.IS_CURRENT}=true'")
+        spark.sql(f"CREATE TABLE {q(self.closed)} ({ddl}, closed_in int) USING parquet PARTITIONED BY (closed_in) "
+                  f"LOCATION '{self.ws.location}/{self.closed}'")
+        self._register(folder, 0)
+        select = ", ".join(f"`{c}`" if c != scd.IS_CURRENT else "{flag} AS is_current" for c in self.columns)
+        query = (f"SELECT {select.format(flag='false')} FROM {q(self.closed)} "
+                 f"UNION ALL SELECT {select.format(flag='true')} FROM {q(self.current)}")
         return t.create_view(self.ws, self.name, query)
 
-    def apply(self, batch: DataFrame, key: str, attrs, load_ts: Column, hash_col: str | None = "row_hash",
-              by_value: bool = False, small: bool | None = None, once: bool = True) -> None:
-        """Apply one batch.  With ``once`` (batch load times strictly increase)
-        a batch whose closings are already stored does not append them again,
-        so re-running a batch that failed half-way is safe."""
-        step = scd.scd2_step(self.ws.table(self.current), batch, key, attrs, load_ts, hash_col, by_value, small)
-        already = once and self.ws.table(self.closed).filter(F.col(scd.END) == load_ts).limit(1).count() > 0
-        if not already:
-            t.append_table(self.ws, self.closed, step.filter(~F.col(scd.IS_CURRENT)))
-        t.overwrite_table(self.ws, self.current, step.filter(F.col(scd.IS_CURRENT)))
+    def apply(self, batch: DataFrame, key: str, attrs, load_ts: Column, batch_no: int,
+              hash_col: str | None = "row_hash", by_value: bool = False, small: bool | None = None) -> None:
+        current = self.ws.table(self.current).withColumn(scd.IS_CURRENT, F.lit(True)).select(*self.columns)
+        step = scd.scd2_step(current, batch, key, attrs, load_ts, hash_col, by_value, small)
+        self._register(self._write_step(step), batch_no)
+
+    def _write_step(self, step: DataFrame) -> str:
+        folder = self.ws.new_version_path(self.name)
+        step.write.mode("errorifexists").partitionBy(scd.IS_CURRENT).parquet(folder)
+        return folder
+
+    def _register(self, folder: str, batch_no: int) -> None:
+        spark, q = self.ws.spark, self.ws.qualified
+        jvm = spark.sparkContext._jvm
+        closed_part = jvm.org.apache.hadoop.fs.Path(f"{folder}/{scd.IS_CURRENT}=false")
+        fs = closed_part.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(closed_part):
+            spark.sql(f"ALTER TABLE {q(self.closed)} ADD IF NOT EXISTS PARTITION (closed_in={batch_no}) "
+                      f"LOCATION '{folder}/{scd.IS_CURRENT}=false'")
+        current_part = jvm.org.apache.hadoop.fs.Path(f"{folder}/{scd.IS_CURRENT}=true")
+        if not fs.exists(current_part):
+            fs.mkdirs(current_part)
+        spark.sql(f"ALTER TABLE {q(self.current)} SET LOCATION '{folder}/{scd.IS_CURRENT}=true'")
+        spark.catalog.refreshTable(q(self.current))
+        spark.catalog.refreshTable(q(self.closed))
 
     def table(self) -> DataFrame:
         return self.ws.table(self.name)
@@ -163,9 +189,9 @@ def apply_history_in_order(store: HistoryStore, times: dict[int, int], batch_for
             if previous is not None and us <= previous:
                 raise ValueError(f"batch {batch_no} is not later than the batch before it")
             if previous is None:
-                check_later(store.ws, store.current, us)
-        store.apply(batch_for(batch_no), key, attrs, micros_literal(us), hash_col, by_value,
-                    small.get(batch_no, True), once=check)
+                check_later(store.ws, store.name, us)
+        store.apply(batch_for(batch_no), key, attrs, micros_literal(us), batch_no, hash_col, by_value,
+                    small.get(batch_no, True))
         previous = us
     return store.table()
 

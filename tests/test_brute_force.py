@@ -231,3 +231,21 @@ def test_vault_rerun_gives_the_same_tables(spark, folder):
     again = {r.table_name: (r.row_count, r.distinct_keys) for r in vault_jobs.data_vault_load(spark, folder, ws).collect()}
     assert again == counts
     assert {name: as_bag(ws.table(name)) for name in tables} == before
+
+
+def test_history_store_reapplied_batch_changes_nothing(spark, folder):
+    from lakesmith.operators import scd
+    from lakesmith.plans.retail import CUSTOMER_ATTRS, FIRST_LOAD, instant
+    from lakesmith.session import Workspace
+
+    src = RetailSources(spark, folder)
+    ws = Workspace(spark, prefix="store")
+    store = scd_jobs.HistoryStore(ws, "history")
+    store.create(scd.scd2_init(scd_jobs.customer_dim(src), instant(FIRST_LOAD)))
+    times = scd_jobs.batch_micros(src.customer_updates())
+    batch = scd_jobs.customer_batch(src, 1)
+    store.apply(batch, "customer_id", CUSTOMER_ATTRS, scd_jobs.micros_literal(times[1]), 1)
+    once = as_bag(store.table())
+    store.apply(batch, "customer_id", CUSTOMER_ATTRS, scd_jobs.micros_literal(times[1]), 1)
+    assert as_bag(store.table()) == once
+    assert store.table().filter("is_current").count() == store.table().select("customer_id").distinct().count()
