@@ -360,3 +360,41 @@ def test_mask_when(spark):
 
     df = spark.createDataFrame([("Annabel", True), ("Annabel", False), (None, True)], "n string, hide boolean")
     assert [r[0] for r in df.select(mask_when("n", F.col("hide"))).collect()] == ["Ann***", "Annabel", None]
+
+
+def test_pick_one_matches_python_on_random_rows(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    row = st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(-2, 2)),
+                    st.one_of(st.none(), st.sampled_from(["a", "b", "ä", "B", ""])))
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, min_size=1, max_size=12))
+    def check(rows):
+        df = spark.createDataFrame(rows, "k bigint, v bigint, s string")
+        got = {r.k: (r.v, r.s) for r in q.pick_one(df, ["k"], [("v", "desc"), ("s", "desc")]).collect()}
+
+        def rank(r):  # greatest first, NULL lowest, strings by UTF-8 bytes
+            return ((r[1] is not None, r[1] or 0), (r[2] is not None, (r[2] or "").encode()))
+
+        expected = {}
+        for r in rows:
+            if r[0] not in expected or rank(r) > rank(expected[r[0]]):
+                expected[r[0]] = r
+        assert got == {k: (r[1], r[2]) for k, r in expected.items()}
+
+    check()
+
+
+def test_broadcast_only_under_the_measured_bound(spark):
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(100_000).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(q.broadcast_if_small(small, max_bytes=10_000), "k")
+        plain = big.join(q.broadcast_if_small(small, max_bytes=10), "k")
+        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
