@@ -36,7 +36,8 @@ SIMILARITY = 0.8
 SKETCH_SHINGLES = 5
 SKETCHES = 32
 LEADER_ROUNDS = 2
-#: Groups of more documents than this are compared in blocks of this size.
+#: Leftover groups of more documents than this are compared inside tasks, not as rows of pairs, in blocks of this size.
+PAIRED_GROUP = 64
 BLOCK = 256
 _CELLS = 1 << 20
 
@@ -243,7 +244,7 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
         entries = stored(labels.join(open_, "key"), "entries")
 
     # The rest: every pair of documents of a group that are still in different classes.
-    sizes = entries.groupBy("key").agg(F.count("*").alias("_n")).filter(F.col("_n") > BLOCK)
+    sizes = entries.groupBy("key").agg(F.count("*").alias("_n")).filter(F.col("_n") > PAIRED_GROUP)
     small = entries.join(sizes, "key", "left_anti")
     links = links.union(compare(side(small, "a").join(side(small, "b"), "key").filter("a < b")))
     links = links.union(_links_in_large_groups(entries, sizes, firsts))
