@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesmith.operators.quality import hint_small
@@ -25,10 +25,20 @@ _HIT = "_s_hit"
 
 
 def _prefixed(source: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Source columns as ``s_<name>`` beside the keys, with a match flag.
+
+    Two source rows for one key would double the target's row, so they are an
+    error.  Rows with a NULL in the key match nothing and may repeat.
+    """
+    same_key = F.count(F.lit(1)).over(Window.partitionBy(*on))
+    complete = F.lit(True)
+    for c in on:
+        complete = complete & F.col(c).isNotNull()
+    repeated = F.raise_error(F.lit(f"the merge source has several rows for one key ({', '.join(on)})")).cast("boolean")
     return source.select(
-        *[F.col(k) for k in on],
+        *on,
         *[F.col(c).alias(f"s_{c}") for c in source.columns],
-        F.lit(True).alias(_HIT),
+        F.when(complete & (same_key > 1), repeated).otherwise(F.lit(True)).alias(_HIT),
     )
 
 
@@ -77,8 +87,8 @@ def merge_upsert(
 ) -> DataFrame:
     """Update matched rows that pass ``when`` with ``updates``; insert the rest.
 
-    All update expressions see the old values of both sides.  The source
-    must hold at most one row per key.
+    All update expressions see the old values of both sides.  Several
+    source rows for one key are an error.
     """
     joined = target.join(hint_small(_prefixed(source, on), small), list(on), "left")
     hit = F.coalesce(F.col(_HIT), F.lit(False))

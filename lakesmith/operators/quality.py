@@ -147,25 +147,14 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def estimate_distinct(
-    df: DataFrame, columns: Sequence[str], rsd: float = 0.01, exact_below: int = 2000
-) -> dict[str, int]:
-    """Distinct non-NULL values per column: HyperLogLog++ estimates, exact when small.
-
-    One pass computes every sketch (relative standard deviation ``rsd``).  A
-    column whose estimate falls below ``exact_below`` is then counted exactly;
-    its group state is bounded by that threshold, so the second pass is cheap.
+def estimate_distinct(df: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Distinct non-NULL values per column from one pass of theta sketches.
+
+    A sketch keeps every hash up to 65,536 values, so smaller counts are
+    exact; larger ones are within about 1%.
     """
-    row = df.agg(
-        *[F.approx_count_distinct(F.col(c), rsd).alias(f"_e{i}") for i, c in enumerate(columns)]
-    ).first()
-    estimates = {c: int(row[f"_e{i}"]) for i, c in enumerate(columns)}
-    small = [c for c in columns if estimates[c] < exact_below]
-    if small:
-        exact = df.agg(*[F.count_distinct(F.col(c)).alias(f"_x{i}") for i, c in enumerate(small)]).first()
-        for i, c in enumerate(small):
-            estimates[c] = int(exact[f"_x{i}"])
-    return estimates
+    row = df.agg(*[F.theta_sketch_estimate(F.theta_sketch_agg(F.col(c), 16)).alias(f"_e{i}") for i, c in enumerate(columns)]).first()
+    return {c: int(row[f"_e{i}"] or 0) for i, c in enumerate(columns)}
 
 
 def normalised_key_collisions(df: DataFrame, key: str, normalised: Column) -> DataFrame:

@@ -79,16 +79,16 @@ def batch_load_times(updates: DataFrame, batch_col: str = "batch_no",
 def classify_changes(target: DataFrame, batch: DataFrame, key: str, hash_col: str = "row_hash",
                      small: bool | None = None) -> DataFrame:
     """Each batch row as 'new', 'changed' or 'unchanged' against the target's fingerprint."""
-    known = target.select(key, F.col(hash_col).alias("old_" + hash_col)).join(
+    known = target.select(key, F.col(hash_col).alias("old_" + hash_col), F.lit(True).alias("_known")).join(
         hint_small(batch.select(key), small), key, "left_semi"
     )
     joined = batch.join(known, key, "left")
     kind = (
-        F.when(F.col("old_" + hash_col).isNull(), F.lit("new"))
-        .when(F.col("old_" + hash_col) != F.col(hash_col), F.lit("changed"))
+        F.when(F.col("_known").isNull(), F.lit("new"))
+        .when(~F.col("old_" + hash_col).eqNullSafe(F.col(hash_col)), F.lit("changed"))
         .otherwise(F.lit("unchanged"))
     )
-    return joined.withColumn("change_kind", kind)
+    return joined.withColumn("change_kind", kind).drop("_known")
 
 
 def join_current(batch: DataFrame, history: DataFrame, key: str, prefix: str = "current_",
@@ -114,7 +114,7 @@ def scd1(target: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str],
     """Type 1: overwrite attributes and fingerprint where the fingerprint differs."""
     updates = {a: F.col(f"s_{a}") for a in attrs}
     updates[hash_col] = F.col(f"s_{hash_col}")
-    return merge_upsert(target, batch, [key], updates, when=F.col(f"s_{hash_col}") != F.col(hash_col), small=small)
+    return merge_upsert(target, batch, [key], updates, when=~F.col(f"s_{hash_col}").eqNullSafe(F.col(hash_col)), small=small)
 
 
 def scd1_always(target: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str],
@@ -134,7 +134,7 @@ def scd3(target: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str], tr
     updates = {a: F.col(f"s_{a}") for a in attrs}
     updates[hash_col] = F.col(f"s_{hash_col}")
     updates[previous_col] = F.when(moved, F.col(tracked)).otherwise(F.col(previous_col))
-    return merge_upsert(target, batch, [key], updates, when=F.col(f"s_{hash_col}") != F.col(hash_col),
+    return merge_upsert(target, batch, [key], updates, when=~F.col(f"s_{hash_col}").eqNullSafe(F.col(hash_col)),
                         values={previous_col: F.lit(None)}, small=small)
 
 
@@ -171,7 +171,7 @@ def _changed(attrs: Sequence[str], hash_col: str | None, by_value: bool) -> Colu
         for a in attrs:
             same = same & F.col(a).eqNullSafe(F.col(f"s_{a}"))
         return ~same
-    return F.col(f"s_{hash_col}") != F.col(hash_col)
+    return ~F.col(f"s_{hash_col}").eqNullSafe(F.col(hash_col))
 
 
 def scd2(history: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str], load_ts: Column,
@@ -241,16 +241,17 @@ def scd2_stage(history: DataFrame, batch: DataFrame, key: str, attrs: Sequence[s
     row with ``merge_key = key``.  Unchanged keys give none.  Every row
     carries the batch values as an open version starting at ``load_ts``.
     """
-    current = history.filter(F.col(IS_CURRENT)).select(key, F.col(hash_col).alias("_cur_hash"))
+    current = history.filter(F.col(IS_CURRENT)).select(key, F.col(hash_col).alias("_cur_hash"), F.lit(True).alias("_known"))
     current = current.join(hint_small(batch.select(key), small), key, "left_semi")
     j = batch.join(current, key, "left")
+    key_type = batch.schema[key].dataType
     keys = (
-        F.when(F.col("_cur_hash").isNull(), F.array(F.col(key)))
-        .when(F.col("_cur_hash") != F.col(hash_col), F.array(F.col(key), F.lit(None).cast("bigint")))
-        .otherwise(F.array().cast("array<bigint>"))
+        F.when(F.col("_known").isNull(), F.array(F.col(key)))
+        .when(~F.col("_cur_hash").eqNullSafe(F.col(hash_col)), F.array(F.col(key), F.lit(None).cast(key_type)))
+        .otherwise(F.array().cast(f"array<{key_type.simpleString()}>"))
     )
     return j.select(
-        F.explode(keys.cast(f"array<{dict(batch.dtypes)[key]}>")).alias(merge_key),
+        F.explode(keys).alias(merge_key),
         key, *attrs, hash_col,
         F.lit(True).alias(IS_CURRENT),
         load_ts.cast("timestamp").alias(START),
@@ -310,34 +311,32 @@ def interval_audit(history: DataFrame, key: str) -> DataFrame:
     """Broken validity intervals of a type 2 history, one row per (key, problem).
 
     ``many_current`` / ``no_current``: not exactly one current row;
-    ``overlap``: a version starts before the previous one ends (or the
-    previous one is open); ``gap``: a version starts after the previous one
-    ends; ``open_closed``: an open row that is not current, or a current
-    row that is closed.  ``rows`` counts the key's rows involved.
+    ``overlap``: versions that share an instant, as [start, end) with an open
+    end lasting for ever; ``gap``: versions where an end differs from the next
+    start; ``open_closed``: an open row that is not current, or a current row
+    that is closed.  ``rows`` counts the key's rows involved.
     """
-    w = Window.partitionBy(key).orderBy(START, F.col(END).asc_nulls_last())
-    prev_end = F.lag(END).over(w)
-    prev_open = F.lag(F.col(END).isNull()).over(w)
+    in_order = Window.partitionBy(key).orderBy(START, F.col(END).asc_nulls_last())
+    # A version of no length shares no instant with any other.
+    lasting = F.col(END).isNull() | (F.col(START) < F.col(END))
+    among = Window.partitionBy(key, lasting).orderBy(START, F.col(END).asc_nulls_last())
+    before = among.rowsBetween(Window.unboundedPreceding, -1)
+    current = F.coalesce(F.col(IS_CURRENT), F.lit(False))
+    covered = F.max(F.col(END).isNull()).over(before) | (F.max(END).over(before) > F.col(START))
+    covers = F.lead(START).over(among).isNotNull() & (F.col(END).isNull() | (F.lead(START).over(among) < F.col(END)))
+    parted = (F.lag(END).over(in_order) != F.col(START)), (F.col(END) != F.lead(START).over(in_order))
+    flag = lambda *any_of: F.greatest(*(F.coalesce(c, F.lit(False)) for c in any_of))
     marked = history.select(
-        key,
-        F.coalesce(F.col(IS_CURRENT), F.lit(False)).alias("_cur"),
-        (prev_open | (prev_end > F.col(START))).alias("_overlap"),
-        (~prev_open & (prev_end < F.col(START))).alias("_gap"),
-        ((F.col(END).isNull() & ~F.coalesce(F.col(IS_CURRENT), F.lit(False)))
-         | (F.col(END).isNotNull() & F.coalesce(F.col(IS_CURRENT), F.lit(False)))).alias("_oc"),
-    )
+        key, current.alias("_cur"), flag(lasting & covered, lasting & covers).alias("_overlap"), flag(*parted).alias("_gap"),
+        (F.col(END).isNull() != current).alias("_oc"))
     per_key = marked.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if("_cur").alias("cur"),
-        F.count_if(F.coalesce(F.col("_overlap"), F.lit(False))).alias("ov"),
-        F.count_if(F.coalesce(F.col("_gap"), F.lit(False))).alias("gp"),
-        F.count_if("_oc").alias("oc"),
-    )
+        F.count(F.lit(1)).alias("n"), F.count_if("_cur").alias("cur"), F.count_if("_overlap").alias("ov"),
+        F.count_if("_gap").alias("gp"), F.count_if("_oc").alias("oc"))
     problems = F.array(
         F.when(F.col("cur") > 1, F.struct(F.lit("many_current").alias("problem"), F.col("cur").alias("rows"))),
         F.when(F.col("cur") == 0, F.struct(F.lit("no_current").alias("problem"), F.col("n").alias("rows"))),
-        F.when(F.col("ov") > 0, F.struct(F.lit("overlap").alias("problem"), (F.col("ov") + 1).alias("rows"))),
-        F.when(F.col("gp") > 0, F.struct(F.lit("gap").alias("problem"), (F.col("gp") + 1).alias("rows"))),
+        F.when(F.col("ov") > 0, F.struct(F.lit("overlap").alias("problem"), F.col("ov").alias("rows"))),
+        F.when(F.col("gp") > 0, F.struct(F.lit("gap").alias("problem"), F.col("gp").alias("rows"))),
         F.when(F.col("oc") > 0, F.struct(F.lit("open_closed").alias("problem"), F.col("oc").alias("rows"))),
     )
     return (

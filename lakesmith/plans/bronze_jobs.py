@@ -56,7 +56,7 @@ KEY_COLUMNS = [
 
 
 def key_cardinality_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct business keys per source: HyperLogLog++ sketches, exact when small."""
+    """Distinct business keys per source, from sketches that are exact up to 65,536 values."""
     src = RetailSources(spark, folder)
     rows = []
     for table in dict.fromkeys(tbl for tbl, _ in KEY_COLUMNS):

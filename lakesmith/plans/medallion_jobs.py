@@ -38,28 +38,31 @@ def bronze_ingest(ws: Workspace, path: str, fmt: str, table: str, schema=None,
 
     Each row is stamped with the file it was physically read from, on the
     scan itself; ``time_columns`` holding ISO-8601 text are parsed to UTC
-    timestamps (malformed text becomes NULL).  Appends; a rerun appends the
-    same rows again.
+    timestamps (malformed text becomes NULL).  CSV columns take the declared
+    types by name, and text that is no value of its type becomes NULL.
+    Appends, so a rerun stores the same rows again; returns this run's rows.
     """
-    df = files.read_source(ws.spark, path, fmt, schema)
     if fmt == "csv" and schema is not None:
-        # Columns cast by name from text lose the scan's hidden metadata; stamp it on a fresh scan.
-        df = files.with_lineage(files.read_source(ws.spark, path, "csv", None)).select(
-            *[F.col(f"`{c}`").cast(t).alias(c) for c, t in df.dtypes], files.LINEAGE_COLUMN)
+        df = files.as_declared(files.with_lineage(files.read_csv(ws.spark, path)), schema, [files.LINEAGE_COLUMN])
     else:
-        df = files.with_lineage(df)
+        df = files.with_lineage(files.read_source(ws.spark, path, fmt, schema))
     df = df.withColumns({c: parse_order_time(c) for c in time_columns})
-    return t.append_table(ws, table, df)
+    t.append_table(ws, table, df)
+    return df
 
 
 def land_customers(ws: Workspace, src: RetailSources) -> DataFrame:
     """Append the CRM export to Bronze unchanged, with each row's file path."""
-    return t.append_table(ws, BRONZE_CUSTOMERS, src.crm_customers(lineage=True))
+    rows = src.crm_customers(lineage=True)
+    t.append_table(ws, BRONZE_CUSTOMERS, rows)
+    return rows
 
 
 def land_products(ws: Workspace, src: RetailSources) -> DataFrame:
     """Append the ERP export to Bronze unchanged, with each row's file path."""
-    return t.append_table(ws, BRONZE_PRODUCTS, src.erp_products(lineage=True))
+    rows = src.erp_products(lineage=True)
+    t.append_table(ws, BRONZE_PRODUCTS, rows)
+    return rows
 
 
 def land_orders(ws: Workspace, src: RetailSources) -> DataFrame:
@@ -67,19 +70,38 @@ def land_orders(ws: Workspace, src: RetailSources) -> DataFrame:
 
     Lineage is stamped on the scan itself, before any other operator.
     """
-    return t.append_table(ws, BRONZE_ORDERS, m.parse_orders(src.web_orders(lineage=True)))
+    rows = m.parse_orders(src.web_orders(lineage=True))
+    t.append_table(ws, BRONZE_ORDERS, rows)
+    return rows
 
 
-def ingest_crm_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return land_customers(Workspace(spark, prefix="bronze"), RetailSources(spark, folder))
+def land_orders_json(ws: Workspace, path: str) -> DataFrame:
+    """Append the web shop's JSON files to Bronze orders; returns this run's rows.
+
+    The shop writes customer ids as decimals (``100553.0``); they are read as
+    such, so no digit is lost, and stored as the integers they are.
+    """
+    written = ("order_id bigint, customer_id decimal(38,1), order_date string, "
+               "items array<struct<product_id:string,quantity:bigint>>, received_at timestamp, source_file string")
+    rows = m.parse_orders(files.with_lineage(files.read_json(ws.spark, path, written)))
+    rows = rows.withColumn("customer_id", F.col("customer_id").try_cast("bigint"))
+    t.append_table(ws, BRONZE_ORDERS, rows)
+    return rows
+
+
+def ingest_crm_customers(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
+    """Append the export to the Bronze table of ``ws`` (a new one if not given); returns this run's rows."""
+    return land_customers(ws or Workspace(spark, prefix="bronze"), RetailSources(spark, folder))
 
 
-def ingest_erp_products(spark: SparkSession, folder: str) -> DataFrame:
-    return land_products(Workspace(spark, prefix="bronze"), RetailSources(spark, folder))
+def ingest_erp_products(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
+    """Append the export to the Bronze table of ``ws`` (a new one if not given); returns this run's rows."""
+    return land_products(ws or Workspace(spark, prefix="bronze"), RetailSources(spark, folder))
 
 
-def ingest_web_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return land_orders(Workspace(spark, prefix="bronze"), RetailSources(spark, folder))
+def ingest_web_orders(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
+    """Append the export to the Bronze table of ``ws`` (a new one if not given); returns this run's rows."""
+    return land_orders(ws or Workspace(spark, prefix="bronze"), RetailSources(spark, folder))
 
 
 # ---------------------------------------------------------------- Silver
@@ -148,10 +170,10 @@ def publish_sales_view(ws: Workspace, fact: str, customers: str, products: str,
     return t.create_view(ws, name, query, temporary=temporary)
 
 
-def sales_performance(spark: SparkSession, folder: str) -> DataFrame:
-    """The masked serving rows, published as a view evaluated on read."""
+def sales_performance(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
+    """The masked serving rows, published as a view evaluated on read; it replaces the earlier one of ``ws``."""
     fact, customers, products = _star(RetailSources(spark, folder))
-    ws = Workspace(spark, prefix="gold")
+    ws = ws or Workspace(spark, prefix="gold")
     names = {"fact": f"{ws.name}_fact", "customers": f"{ws.name}_customers", "products": f"{ws.name}_products"}
     fact.createOrReplaceTempView(names["fact"])
     customers.createOrReplaceTempView(names["customers"])

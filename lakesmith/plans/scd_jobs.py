@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakesmith.functions.keys import normalise_key, row_hash
 from lakesmith.operators import medallion as m
-from lakesmith.operators import scd
+from lakesmith.operators import scd, serving
 from lakesmith.operators.merge import merge_upsert
 from lakesmith.operators.quality import BROADCAST_LIMIT, pick_one, row_bytes
 from lakesmith.plans.retail import (
@@ -121,16 +121,29 @@ class HistoryStore:
     its current part; both are catalog operations.  The history is the view
     ``<name>`` over the two tables.  A batch costs one write that grows with
     the number of keys and the batch, not with the length of the history, and
-    re-running a batch that failed half-way registers nothing twice.
+    re-running a batch that failed half-way registers nothing twice.  The last
+    applied batch is recorded with the table, so a later run, or one after a
+    failure, goes on from there.
     """
 
     def __init__(self, ws: Workspace, name: str):
         self.ws, self.name = ws, name
         self.closed, self.current = f"{name}_closed", f"{name}_current"
-        self.columns: list[str] = []
+        self._written = ""
+
+    @property
+    def columns(self) -> list[str]:
+        return self.ws.table(self.name).columns
+
+    def applied(self) -> int:
+        """The number of the last batch that the stored history includes; 0 for none."""
+        rows = self.ws.spark.sql(f"SHOW TBLPROPERTIES {self.ws.qualified(self.current)}").filter("key = 'applied_batch'").collect()
+        return int(rows[0]["value"]) if rows else 0
 
     def create(self, initial: DataFrame) -> DataFrame:
-        self.columns = initial.columns
+        """Store the first versions; a history that is there already is opened as it is."""
+        if self.ws.exists(self.name):
+            return self.table()
         data = [f for f in initial.schema.fields if f.name != scd.IS_CURRENT]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data)
         folder = self._write_step(initial)
@@ -139,7 +152,7 @@ class HistoryStore:
         spark.sql(f"CREATE TABLE {q(self.closed)} ({ddl}, closed_in int) USING parquet PARTITIONED BY (closed_in) "
                   f"LOCATION '{self.ws.location}/{self.closed}'")
         self._register(folder, 0)
-        select = ", ".join(f"`{c}`" if c != scd.IS_CURRENT else "{flag} AS is_current" for c in self.columns)
+        select = ", ".join(f"`{c}`" if c != scd.IS_CURRENT else "{flag} AS is_current" for c in initial.columns)
         query = (f"SELECT {select.format(flag='false')} FROM {q(self.closed)} "
                  f"UNION ALL SELECT {select.format(flag='true')} FROM {q(self.current)}")
         return t.create_view(self.ws, self.name, query)
@@ -149,6 +162,7 @@ class HistoryStore:
         current = self.ws.table(self.current).withColumn(scd.IS_CURRENT, F.lit(True)).select(*self.columns)
         step = scd.scd2_step(current, batch, key, attrs, load_ts, hash_col, by_value, small)
         self._register(self._write_step(step), batch_no)
+        self.ws.spark.sql(f"ALTER TABLE {self.ws.qualified(self.current)} SET TBLPROPERTIES ('applied_batch' = '{batch_no}')")
 
     def _write_step(self, step: DataFrame) -> str:
         folder = self.ws.new_version_path(self.name)
@@ -169,6 +183,9 @@ class HistoryStore:
         spark.sql(f"ALTER TABLE {q(self.current)} SET LOCATION '{folder}/{scd.IS_CURRENT}=true'")
         spark.catalog.refreshTable(q(self.current))
         spark.catalog.refreshTable(q(self.closed))
+        # The current versions that these replace, if this run wrote them, are of no more use.
+        self.ws.forget_version(self._written)
+        self._written = self.ws.own_version(f"{folder}/{scd.IS_CURRENT}=true")
 
     def table(self) -> DataFrame:
         return self.ws.table(self.name)
@@ -179,11 +196,12 @@ def apply_history_in_order(store: HistoryStore, times: dict[int, int], batch_for
                            check: bool = True) -> DataFrame:
     """Apply batches to a :class:`HistoryStore` strictly in batch order, storing after each.
 
-    With ``check`` a batch not later than the current versions (or than the
-    batch before it) is rejected.
+    Batches that the history includes already are passed over.  With ``check``
+    a batch not later than the current versions (or than the batch before it)
+    is rejected.
     """
-    previous = None
-    for batch_no in sorted(times):
+    previous, applied = None, store.applied()
+    for batch_no in sorted(n for n in times if n > applied):
         us = times[batch_no]
         if check:
             if previous is not None and us <= previous:
@@ -191,7 +209,7 @@ def apply_history_in_order(store: HistoryStore, times: dict[int, int], batch_for
             if previous is None:
                 check_later(store.ws, store.name, us)
         store.apply(batch_for(batch_no), key, attrs, micros_literal(us), batch_no, hash_col, by_value,
-                    small.get(batch_no, True))
+                    small.get(batch_no, False))
         previous = us
     return store.table()
 
@@ -374,9 +392,10 @@ def customer_history_stored(ws: Workspace, src: RetailSources, table: str = "cus
     )
 
 
-def scd2_all_batches(spark: SparkSession, folder: str) -> DataFrame:
+def scd2_all_batches(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
+    """The stored customer history after every batch; with a known ``ws``, only newer batches are applied."""
     src = RetailSources(spark, folder)
-    return customer_history_stored(Workspace(spark, prefix="scd"), src).select(*SCD2_COLUMNS)
+    return customer_history_stored(ws or Workspace(spark, prefix="scd"), src).select(*SCD2_COLUMNS)
 
 
 def customer_history_replay(src: RetailSources) -> DataFrame:
@@ -475,6 +494,19 @@ def scd2_products_all_batches(spark: SparkSession, folder: str) -> DataFrame:
     return product_history_stored(Workspace(spark, prefix="scd"), src).select(*PRODUCT_SCD2_COLUMNS)
 
 
+def scd2_products_point_in_time(spark: SparkSession, folder: str, as_of: str = "2026-01-01T00:00:00Z") -> DataFrame:
+    """Name, category and price of every product as they stood at an instant."""
+    history = product_history_replay(RetailSources(spark, folder))
+    return scd.as_of(history, instant(as_of)).select("product_id", *PRODUCT_ATTRS, scd.START)
+
+
+def sales_summary_city_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by the city that each customer lived in when ordering, so a later move shifts nothing."""
+    prices = m.dim_products(RetailSources(spark, folder).erp_products()).select("product_id", "price")
+    lines = sales_as_of_customer_version(spark, folder).withColumnRenamed("city_at_order", "city")
+    return serving.summary_by_city(lines.join(prices, "product_id", "left"))
+
+
 def sales_at_historical_price(spark: SparkSession, folder: str) -> DataFrame:
     from lakesmith.operators.serving import line_revenue
     from lakesmith.plans.medallion_jobs import build_fact
@@ -499,6 +531,6 @@ def upsert_products_all_batches(spark: SparkSession, folder: str) -> DataFrame:
         b = staged_batch(ws, "product_batches", batch_no).select(
             "product_id", *PRODUCT_ATTRS, F.col("sent_at").alias("last_changed"))
         updates = {c: F.col(f"s_{c}") for c in [*PRODUCT_ATTRS, "last_changed"]}
-        return merge_upsert(dim, b, ["product_id"], updates, small=small.get(batch_no, True))
+        return merge_upsert(dim, b, ["product_id"], updates, small=small.get(batch_no, False))
 
     return apply_in_order(ws, name, batch_micros(src.product_updates()), step, check=False)

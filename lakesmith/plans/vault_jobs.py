@@ -126,15 +126,25 @@ def insert_new(ws: Workspace, table: str, rows: DataFrame, hash_col: str, small:
     return t.append_table(ws, table, rows)
 
 
+def append_unknown(ws: Workspace, table: str, rows: DataFrame, hash_col: str, attrs: list[str]) -> DataFrame:
+    """Append the rows whose key and attributes (NULLs equal) are not stored together yet; create the table if absent."""
+    if ws.exists(table):
+        stored = ws.table(table).select(hash_col, *attrs)
+        rows = rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in (hash_col, *attrs)], "left_anti")
+    return t.append_evolve(ws, table, rows)
+
+
 def store_customer_satellite(ws: Workspace, src: RetailSources) -> DataFrame:
-    """Store the first customer satellite, then add and fill ``hash_diff`` in place."""
-    t.write_new_table(ws, SAT_CUSTOMER, sat_customer_rows(src))
+    """Store what the customer satellite does not hold yet, then add and fill ``hash_diff`` in place."""
+    append_unknown(ws, SAT_CUSTOMER, sat_customer_rows(src), CUSTOMER_HK, CUSTOMER_ATTRS)
     return backfill(ws)
 
 
 def backfill(ws: Workspace) -> DataFrame:
-    """Add ``hash_diff`` if absent and fill its NULLs; the table is written once."""
+    """Add ``hash_diff`` if absent and fill its NULLs; the table is written only if there are any."""
     t.add_columns(ws, SAT_CUSTOMER, {v.HASH_DIFF: "string"})
+    if ws.table(SAT_CUSTOMER).filter(F.col(v.HASH_DIFF).isNull()).isEmpty():
+        return ws.table(SAT_CUSTOMER)
     filled = v.fill_hash_diff(ws.table(SAT_CUSTOMER), CUSTOMER_ATTRS)
     return t.overwrite_table(ws, SAT_CUSTOMER, filled.select(*SAT_COLUMNS))
 
@@ -196,7 +206,7 @@ def customer_vault_stored(ws: Workspace, src: RetailSources) -> None:
         if previous is not None and times[batch_no] <= previous:
             raise ValueError(f"batch {batch_no} is not later than the batch before it")
         load_customer_batch(ws, staged_batch(ws, "customer_batches", batch_no),
-                            F.timestamp_micros(F.lit(times[batch_no])), small=small.get(batch_no, True))
+                            F.timestamp_micros(F.lit(times[batch_no])), small=small.get(batch_no, False))
         previous = times[batch_no]
 
 
@@ -218,7 +228,7 @@ def hub_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
         rows = staged_batch(ws, "customer_keys", batch_no).select(
             hash_key("customer_id").alias(CUSTOMER_HK), "customer_id",
             F.timestamp_micros(F.lit(times[batch_no])).alias(v.LOAD_TS), F.lit(CRM).alias(v.SOURCE))
-        insert_new(ws, HUB_CUSTOMER, rows, CUSTOMER_HK, small.get(batch_no, True))
+        insert_new(ws, HUB_CUSTOMER, rows, CUSTOMER_HK, small.get(batch_no, False))
     return ws.table(HUB_CUSTOMER)
 
 
@@ -294,7 +304,7 @@ def product_satellite_stored(ws: Workspace, src: RetailSources) -> DataFrame:
         b = staged_batch(ws, "product_batches", batch_no).select(
             PRODUCT_HK, product_hash_diff().alias(v.HASH_DIFF), *PRODUCT_ATTRS,
             load_ts.alias(v.LOAD_TS), F.lit(ERP).alias(v.SOURCE))
-        return v.satellite_changes(sat, b, PRODUCT_HK, "latest", small.get(batch_no, True)).select(*PRODUCT_SAT_COLUMNS)
+        return v.satellite_changes(sat, b, PRODUCT_HK, "latest", small.get(batch_no, False)).select(*PRODUCT_SAT_COLUMNS)
 
     return apply_in_order(ws, SAT_PRODUCT, batch_micros(src.product_updates()), step, check=False, append=True)
 
@@ -329,15 +339,11 @@ def link_satellite_incremental_load(spark: SparkSession, folder: str) -> DataFra
     """
     src = RetailSources(spark, folder)
     ws = Workspace(spark, prefix="vault")
-    t.write_new_table(ws, SAT_LINK, sat_link_rows(src))
+    append_unknown(ws, SAT_LINK, sat_link_rows(src), LINK_HK, ["order_date", "quantity"])
     parsed = parse_order_lines(src.order_feed()).filter(F.col("reason").isNull())
     lines = order_link_lines(parsed.select("order_id", "customer_id", "order_date", "items"))
     new = v.link_satellite(lines, LINK_HK, ["order_date", "quantity"], WEB, instant(FEED_LOAD))
-    stored = ws.table(SAT_LINK).select(LINK_HK, "order_date", "quantity").join(
-        new.select(LINK_HK).distinct(), LINK_HK, "left_semi")
-    keys = [LINK_HK, "order_date", "quantity"]
-    cond = [new[c].eqNullSafe(stored[c]) for c in keys]
-    return t.append_table(ws, SAT_LINK, new.join(stored, cond, "left_anti"))
+    return append_unknown(ws, SAT_LINK, new, LINK_HK, ["order_date", "quantity"])
 
 
 def satellite_orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,7 +367,7 @@ def vault_orphan_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_vault_load(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
-    """Full vault load from empty storage, then CRM batch 1, insert-only.
+    """Full vault load, then CRM batch 1, insert-only; a later load into the same ``ws`` adds what is new.
 
     Returns one row per stored table with its row count and the number of
     distinct values of its first column.
@@ -370,14 +376,10 @@ def data_vault_load(spark: SparkSession, folder: str, ws: Workspace | None = Non
     ws = ws or Workspace(spark, prefix="vault")
     insert_new(ws, HUB_CUSTOMER, hub_customer_rows(src), CUSTOMER_HK)
     insert_new(ws, HUB_PRODUCT, hub_product_rows(src), PRODUCT_HK)
-    if not ws.exists(SAT_CUSTOMER):
-        t.write_new_table(ws, SAT_CUSTOMER, sat_customer_rows(src))
-    backfill(ws)
-    if not ws.exists(SAT_PRODUCT):
-        t.write_new_table(ws, SAT_PRODUCT, sat_product_rows(src))
+    store_customer_satellite(ws, src)
+    append_unknown(ws, SAT_PRODUCT, sat_product_rows(src), PRODUCT_HK, PRODUCT_ATTRS)
     insert_new(ws, LINK_ORDER, link_order_rows(src.web_orders(), instant(FIRST_LOAD)), LINK_HK)
-    if not ws.exists(SAT_LINK):
-        t.write_new_table(ws, SAT_LINK, sat_link_rows(src))
+    append_unknown(ws, SAT_LINK, sat_link_rows(src), LINK_HK, ["order_date", "quantity"])
     times = batch_micros(src.customer_updates())
     load_customer_batch(ws, first_customer_batch(src), F.timestamp_micros(F.lit(times[1])))
     parts = []

@@ -65,6 +65,11 @@ class Workspace:
         self._versions.add(path)
         return path
 
+    def own_version(self, path: str) -> str:
+        """Note a folder that this workspace has just written, so that it may be forgotten later."""
+        self._versions.add(path)
+        return path
+
     def forget_version(self, path: str) -> None:
         """Remove a version folder that this workspace wrote and no table uses any more."""
         bare = path.removeprefix("file:")

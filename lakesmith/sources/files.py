@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakesmith.functions.values import parse_order_time
+
 LINEAGE_COLUMN = "source_file_path"
 
 # Micro-second timestamps with an explicit offset survive a text round trip.
@@ -57,12 +59,21 @@ def read_csv(
     )
     if schema is None:
         return reader.option("inferSchema", infer).csv(path)
-    text = reader.option("inferSchema", False).csv(path)
+    return as_declared(reader.option("inferSchema", False).csv(path), schema)
+
+
+def as_declared(text: DataFrame, schema: T.StructType | str, extra: Sequence[str] = ()) -> DataFrame:
+    """Text columns as the declared types, matched by name, followed by the ``extra`` columns as they are.
+
+    Text that is no value of its type gives NULL.  A time without an offset is
+    UTC, whatever the session's time zone.
+    """
     declared = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
     missing = [f.name for f in declared.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"CSV header lacks declared columns {missing}")
-    return text.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in declared.fields])
+    value = lambda f: parse_order_time(F.col(f"`{f.name}`")) if f.dataType == T.TimestampType() else F.col(f"`{f.name}`").try_cast(f.dataType)
+    return text.select(*[value(f).alias(f.name) for f in declared.fields], *extra)
 
 
 def read_source(spark: SparkSession, path: str, fmt: str, schema: T.StructType | str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Operators on small hand-built rows: a golden order set, hash vectors, edge
+"""Operators on small hand-built rows: a small shop, hash recipes, edge
 cases of cleaning and merging, and properties of histories.
 
 All names, cities and products below are made up for the tests.
@@ -25,112 +25,127 @@ ORDER_SCHEMA = f"order_id bigint, customer_id bigint, order_date string, items {
 CUSTOMER_SCHEMA = "customer_id bigint, customer_name string, city string, exported_at timestamp, source_file string"
 PRODUCT_SCHEMA = "product_id string, product_name string, category string, price double, exported_at timestamp, source_file string"
 UPDATE_SCHEMA = "batch_no int, customer_id bigint, customer_name string, city string, sent_at timestamp"
-D = "2026-06-01T00:00:00.000Z"
+D = "2025-03-09T08:30:00.000Z"
 
 
 @pytest.fixture(scope="module")
-def golden(spark):
+def shop(spark):
+    """A made-up kitchen shop: each order shows one kind of dirt that cleaning or joining has to settle."""
     customers = spark.createDataFrame(
-        [(100 + i, f"Customer Name {i}", f"City {i}", TS, "crm.csv") for i in range(1, 8)], CUSTOMER_SCHEMA)
-    prices = [1200, 800, 150, 350, 249.99, 499.99, 99.99, 49.99]
+        [(11, "Mira Tolen", "Vaskiri", TS, "crm"), (12, "Ossian Brack", "Lund", TS, "crm"),
+         (13, "Jo", "Vaskiri", TS, "crm"), (14, None, "Oru", TS, "crm")], CUSTOMER_SCHEMA)
     products = spark.createDataFrame(
-        [(f"P00{i + 1}", f"Product {i + 1}", "Cat", float(p), TS, "erp.parquet") for i, p in enumerate(prices)],
-        PRODUCT_SCHEMA)
-    lines = {201: (101, D, [("P001", 1), ("P003", 2)]), 202: (102, D, [("P002", 1)]),
-             203: (103, D, [("P005", 1), ("P006", 1)]), 204: (104, None, [("P004", 1), ("P007", 1)]),
-             205: (105, D, [("P001", 1)]), 206: (None, D, [("P008", 3)]),
-             207: (106, D, [("P002", 1), ("P003", 1), ("P007", 2)]), 208: (107, D, [("P006", 1)])}
-    rows = [(oid, c, d, its, TS, "orders.json") for oid, (c, d, its) in lines.items()]
-    rows.append(rows[1])  # order 202 arrives twice
-    orders = spark.createDataFrame(rows, ORDER_SCHEMA)
-    batch = spark.createDataFrame([(1, 101, "Customer Name 1", "New City", TS),
-                                   (1, 999999, "Brand New", "Somewhere", TS)], UPDATE_SCHEMA)
+        [("K-10", "Kettle", "Kitchen", 40.0, TS, "erp"), ("K-20", "Toaster", "Kitchen", 25.5, TS, "erp"),
+         ("L-1", "Lamp", "Light", None, TS, "erp")], PRODUCT_SCHEMA)
+    orders = [(1, 11, D, [("K-10", 2), ("K-20", 1)]),
+              (2, 12, None, [("L-1", 4)]),               # no time, and a product without a price
+              (3, None, D, [("K-10", 1)]),               # no buyer
+              (4, 13, D, [("K-10", 1), ("ZZ", 9)]),      # an unknown product
+              (4, 13, D, [("K-10", 1), ("ZZ", 9)]),      # sent twice
+              (5, 14, D, []),                            # no lines
+              (6, 11, D, [("K-20", None)])]              # no quantity
+    orders = spark.createDataFrame([(*o, TS, "web") for o in orders], ORDER_SCHEMA)
+    batch = spark.createDataFrame([(1, 11, "Mira Tolen", "Kostra", TS), (1, 77, "Una New", "Lund", TS)], UPDATE_SCHEMA)
     return customers, products, orders, batch
 
 
-def test_golden_medallion(golden):
-    customers, products, orders, _ = golden
+def test_shop_through_silver_and_gold(shop):
+    customers, products, orders, _ = shop
     dup = q.duplicate_key_summary(orders, ["order_id"]).first()
     assert (dup.duplicated_keys, dup.surplus_rows) == (1, 1)
-    assert q.duplicate_key_summary(customers, ["customer_id"]).first().duplicated_keys == 0
     dc, dp = m.dim_customers(customers), m.dim_products(products)
-    assert (dc.count(), dp.count()) == (7, 8)
     fact = m.fact_sales(m.order_lines(m.clean_orders(orders)), dp)
-    assert fact.count() == 13
-    view = m.sales_performance(fact, dc, dp)
-    agg = view.agg(F.count("*").alias("n"), F.sum("Units_Sold").alias("u"),
-                   F.sum(serving.line_revenue("Units_Sold", F.col("Total_Revenue") / F.col("Units_Sold"))).alias("r"),
-                   F.count_if(F.col("Order_Number") == 206).alias("o206")).first()
-    assert (agg.n, agg.u, str(agg.r), agg.o206) == (12, 14, "6349.94", 0)
-    assert view.filter(F.col("Order_Date").isNull()).count() == 2  # order 204 keeps its NULL date
-
-
-def test_golden_scd(golden):
-    customers, _, _, batch = golden
-    dim = m.dim_customers(customers).select("customer_id", "customer_name", "city", "row_hash")
-    b = scd.prepare_batch(batch, "customer_id", ["customer_name", "city"], 1)
-    t0 = scd.scd0(dim, b, "customer_id")
-    assert t0.count() == 8 and t0.filter("customer_id = 101").first().city == "City 1"
-    assert t0.filter("customer_id = 999999").first().row_hash == k_hash("Brand New", "Somewhere")
-    t1 = scd.scd1(dim, b, "customer_id", ["customer_name", "city"])
-    assert t1.count() == 8 and t1.filter("customer_id = 101").first().city == "New City"
-    dim3 = dim.withColumn("previous_city", F.lit(None).cast("string"))
-    t3 = scd.scd3(dim3, b, "customer_id", ["customer_name", "city"], "city")
-    assert t3.count() == 8 and t3.filter(F.col("previous_city").isNotNull()).select("customer_id").collect() == [(101,)]
+    lines = sorted((r.order_id, r.product_id, r.quantity) for r in fact.collect())
+    assert lines == [(1, "K-10", 2), (1, "K-20", 1), (2, "L-1", 4), (3, "K-10", 1), (4, "K-10", 1), (6, "K-20", None)]
+    view = {(r.Order_Number, r.Product_Name): (r.Masked_Customer_Name, r.Order_Date is None, r.Units_Sold, r.Total_Revenue)
+            for r in m.sales_performance(fact, dc, dp).collect()}
+    assert view == {(1, "Kettle"): ("Mir***", False, 2, 80.0), (1, "Toaster"): ("Mir***", False, 1, 25.5),
+                    (2, "Lamp"): ("Oss***", True, 4, None), (4, "Kettle"): ("Jo***", False, 1, 40.0),
+                    (6, "Toaster"): ("Mir***", False, None, None)}
+
+
+def test_shop_dimension_types(shop):
+    customers, _, _, batch = shop
+    attrs = ["customer_name", "city"]
+    dim = m.dim_customers(customers).select("customer_id", *attrs, "row_hash")
+    b = scd.prepare_batch(batch, "customer_id", attrs, 1)
+    cities = lambda df, column="city": {r["customer_id"]: r[column] for r in df.collect()}
+    kept = {12: "Lund", 13: "Vaskiri", 14: "Oru", 77: "Lund"}
+    assert cities(scd.scd0(dim, b, "customer_id")) == kept | {11: "Vaskiri"}
+    assert cities(scd.scd1(dim, b, "customer_id", attrs)) == kept | {11: "Kostra"}
+    third = scd.scd3(dim.withColumn("previous_city", F.lit(None).cast("string")), b, "customer_id", attrs, "city")
+    assert cities(third) == kept | {11: "Kostra"}
+    assert cities(third, "previous_city") == dict.fromkeys(kept) | {11: "Vaskiri"}
+    instant = lambda text: F.lit(text).cast("timestamp")
+    once = scd.scd2(scd.scd2_init(dim, instant("2024-12-31T00:00:00Z")), b, "customer_id", attrs, instant("2025-01-15T00:00:00Z"))
+    versions = lambda df: sorted((r.customer_id, r.city, r.is_current) for r in df.collect())
+    assert versions(once) == [(11, "Kostra", True), (11, "Vaskiri", False), (12, "Lund", True), (13, "Vaskiri", True),
+                              (14, "Oru", True), (77, "Lund", True)]
+    assert versions(scd.scd2(once, b, "customer_id", attrs, instant("2025-02-15T00:00:00Z"))) == versions(once)
+
+
+def test_shop_vault(shop):
+    customers, products, orders, batch = shop
+    ts = F.lit("2024-12-31T00:00:00Z").cast("timestamp")
+    hub_c = v.hub(customers, "customer_id", "customer_hash_key", "CRM", ts)
+    assert (hub_c.count(), v.hub(products, "product_id", "product_hash_key", "ERP", ts).count()) == (4, 3)
+    keys = ["order_id", "customer_id", "product_id"]
+    link = v.link(v.link_lines(orders), keys, "link_hash", [("customer_id", "customer_hash_key"), ("product_id", "product_hash_key")],
+                  ["order_id"], "WEB", ts)
+    assert sorted(r.order_id for r in link.collect()) == [1, 1, 2, 3, 4, 4, 6]
+    assert sorted(r.order_id for r in link.join(hub_c, "customer_hash_key").collect()) == [1, 1, 2, 4, 4, 6]
+    lines = v.with_link_keys(v.link_lines(m.parse_orders(orders)), keys, "link_hash", [])
+    assert v.link_satellite(lines, "link_hash", ["order_date", "quantity"], "WEB", ts).count() == 7
+    attrs = ["customer_name", "city"]
+    sat = v.satellite(customers, "customer_id", "customer_hash_key", attrs, "CRM", ts)
+    sat = v.fill_hash_diff(sat.withColumn("hash_diff", F.lit(None).cast("string")), attrs)
+    b = scd.prepare_batch(batch, "customer_id", attrs, 1, hash_col=None).select(
+        k.hash_key("customer_id").alias("customer_hash_key"), k.hash_diff(*attrs).alias("hash_diff"), *attrs,
+        F.lit("2025-01-15T00:00:00Z").cast("timestamp").alias("load_datetime"), F.lit("CRM").alias("record_source"))
+    changes = v.satellite_changes(sat, b, "customer_hash_key")
+    assert sorted(r.city for r in changes.collect()) == ["Kostra", "Lund"]
+    assert v.satellite_changes(sat.unionByName(changes), b, "customer_hash_key").count() == 0
+
+
+def test_hashes_follow_their_recipes(spark):
+    df = spark.createDataFrame([("Mira Tolen", " Lund", 11, None, "k-10 ")], "n string, c string, o bigint, id bigint, p string")
+    r = df.select(k.row_hash("n", "c"), k.hash_key("o"), k.hash_key("p"), k.hash_key("id"), k.link_hash_key("o", "id", "p"),
+                  k.hash_diff("n", "c")).first()
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert tuple(r) == (hashlib.md5(b"Mira Tolen|| Lund").hexdigest(), sha("11"), sha("K-10"), None, sha("11||||K-10"),
+                        sha("MIRA TOLEN||LUND"))
+
+
+def test_merge_rejects_several_source_rows_for_one_key(spark):
+    target = spark.createDataFrame([("P1", "a", "x")], "key string, city string, row_hash string")
+    twice = spark.createDataFrame([("P1", "b", "y"), ("P1", "c", "z")], target.schema)
+    with pytest.raises(Exception, match="several rows for one key"):
+        scd.scd1(target, twice, "key", ["city"]).collect()
+    missing = spark.createDataFrame([(None, "b", "y"), (None, "c", "z"), ("P1", "d", "w")], target.schema)
+    assert {r.city for r in scd.scd1(target, missing, "key", ["city"]).collect()} >= {"d"}
+
+
+def test_changes_are_seen_where_the_stored_hash_is_null(spark):
+    target = spark.createDataFrame([("P1", "a", None)], "key string, city string, row_hash string")
+    batch = spark.createDataFrame([("P1", "b", "y"), ("P2", "c", "z")], target.schema)
+    assert {(r.key, r.city) for r in scd.scd1(target, batch, "key", ["city"]).collect()} == {("P1", "b"), ("P2", "c")}
+    kinds = scd.classify_changes(target, batch, "key")
+    assert {r.key: r.change_kind for r in kinds.collect()} == {"P1": "changed", "P2": "new"}
     load = F.lit("2025-01-15T00:00:00Z").cast("timestamp")
-    h0 = scd.scd2_init(dim, F.lit("2024-12-31T00:00:00Z").cast("timestamp"))
-    h1 = scd.scd2(h0, b, "customer_id", ["customer_name", "city"], load)
-    assert (h1.count(), h1.filter("is_current").count()) == (9, 8)
-    h2 = scd.scd2(h1, b, "customer_id", ["customer_name", "city"], F.lit("2025-02-15T00:00:00Z").cast("timestamp"))
-    assert (h2.count(), h2.filter("is_current").count()) == (9, 8)  # replay changes nothing
-
+    stage = scd.scd2_stage(scd.scd2_init(target, load), batch, "key", ["city"], load)
+    assert sorted((r.merge_key or "", r.key) for r in stage.collect()) == [("", "P1"), ("P1", "P1"), ("P2", "P2")]
 
-def k_hash(*vals):
-    return hashlib.md5("||".join(vals).encode()).hexdigest()
 
-
-def test_golden_vault(golden, spark):
-    customers, products, orders, batch = golden
-    ts = F.lit("2024-12-31T00:00:00Z").cast("timestamp")
-    hub_c = v.hub(customers, "customer_id", "customer_hash_key", "CRM", ts)
-    hub_p = v.hub(products, "product_id", "product_hash_key", "ERP", ts)
-    assert (hub_c.count(), hub_p.count()) == (7, 8)
-    link = v.link(v.link_lines(orders), ["order_id", "customer_id", "product_id"], "link_order_hash_key",
-                  [("customer_id", "customer_hash_key"), ("product_id", "product_hash_key")], ["order_id"],
-                  "WEB_SHOP", ts)
-    assert link.count() == 13
-    assert link.filter(F.col("customer_hash_key").isNull()).count() == 1
-    assert link.join(hub_c, "customer_hash_key").count() == 12  # integer keys hash alike everywhere
-    lines = v.with_link_keys(v.link_lines(m.parse_orders(orders)), ["order_id", "customer_id", "product_id"],
-                             "link_order_hash_key", [])
-    assert v.link_satellite(lines, "link_order_hash_key", ["order_date", "quantity"], "WEB_SHOP", ts).count() == 13
-    sat = v.fill_hash_diff(v.satellite(customers, "customer_id", "customer_hash_key", ["customer_name", "city"],
-                                       "CRM", ts).withColumn("hash_diff", F.lit(None).cast("string")),
-                           ["customer_name", "city"])
-    b = scd.prepare_batch(batch, "customer_id", ["customer_name", "city"], 1, hash_col=None).select(
-        k.hash_key("customer_id").alias("customer_hash_key"), k.hash_diff("customer_name", "city").alias("hash_diff"),
-        "customer_name", "city", F.lit("2025-01-15T00:00:00Z").cast("timestamp").alias("load_datetime"),
-        F.lit("CRM").alias("record_source"))
-    appended = sat.unionByName(v.satellite_changes(sat, b, "customer_hash_key"))
-    assert appended.count() == 9
-    assert v.satellite_changes(appended, b, "customer_hash_key").count() == 0  # replay adds nothing
-
-
-def test_hash_vectors(spark):
-    df = spark.createDataFrame([("Giannis Papadopoulos", "Athens", 101, 201, "P001")],
-                               "n string, c string, id bigint, o bigint, p string")
-    r = df.select(k.row_hash("n", "c").alias("k2"), k.hash_key("id").alias("k3"), k.hash_key("p").alias("k3p"),
-                  k.link_hash_key("o", "id", "p").alias("k4"),
-                  k.link_hash_key(F.lit(206).cast("bigint"), F.lit(None).cast("bigint"), F.lit("P008")).alias("k4n"),
-                  k.hash_diff("n", "c").alias("k5"), k.hash_key(F.lit("101.0")).alias("k3f")).first()
-    # Standard MD5 / SHA-256 digests of the documented recipes.
-    assert r.k2 == "fc94dc8d6f5de1ed81eab93c35a778b8"
-    assert r.k3 == "16dc368a89b428b2485484313ba67a3912ca03f2b2b42429174a4f8b3dc84e44"
-    assert r.k3f == "9ff0e3599d4f6552aaedc8682e72d29549adf211ed2700485e64b0886a12d02b"
-    assert r.k3p == "df1e40051eff4bcf9b4ebc93083bfcad7f5195746b3e657de6b72bf3cb8897c3"
-    assert r.k4 == "3dd4a486adc3dd2eb6df845783032f257f1b604aebc80f99742a4d7d70dff1b5"
-    assert r.k4n == "a9fbc16da1c24655b1bbb5f3460a570b9257ffe02cf3e27de97311e40202b86d"
-    assert r.k5 == "39a38329eb515d228a240609202c815b286d4939ece3b21b28353598cc523e26"
+def test_interval_audit_counts_the_rows_involved(spark):
+    day = lambda n: None if n is None else dt.datetime(2025, 1, n)
+    rows = [("whole", 1, 5, False), ("whole", 5, 5, False), ("whole", 5, None, True),
+            ("two", 1, 4, False), ("two", 3, 6, False), ("two", 6, 9, False), ("two", 8, None, True),
+            ("hole", 1, 4, False), ("hole", 5, None, True),
+            ("long", 1, 9, False), ("long", 2, 3, False), ("long", 9, None, True)]
+    history = spark.createDataFrame([(k_, day(a), day(b), c) for k_, a, b, c in rows],
+                                    "key string, start_date timestamp, end_date timestamp, is_current boolean")
+    got = {(r.key, r.problem): r.rows for r in scd.interval_audit(history, "key").collect()}
+    assert got == {("two", "overlap"): 4, ("two", "gap"): 4, ("hole", "gap"): 2, ("long", "overlap"): 2, ("long", "gap"): 3}
 
 
 def test_hash_recipes_on_odd_text(spark):
@@ -290,8 +305,8 @@ def test_replay_equals_batch_by_batch_on_random_changes(spark, seed):
     assert scd.interval_audit(hist, "customer_id").count() == 0
 
 
-def test_results_do_not_depend_on_partitioning(spark, golden):
-    customers, products, orders, _ = golden
+def test_results_do_not_depend_on_partitioning(spark, shop):
+    customers, products, orders, _ = shop
     one = m.sales_performance(m.fact_sales(m.order_lines(m.clean_orders(orders)), m.dim_products(products)),
                               m.dim_customers(customers), m.dim_products(products))
     many = m.sales_performance(
@@ -348,11 +363,11 @@ def test_bronze_ingest_reads_every_format_with_lineage(spark, tmp_path):
         got = bronze_ingest(ws, path, fmt, f"bronze_{fmt}", schema if fmt != "parquet" else None,
                             time_columns=("order_date",))
         rows = sorted((r.customer_id, r.customer_name, r.order_date) for r in got.collect())
-        assert rows == [(1, "Ann", dt.datetime(2026, 6, 1)), (2, None, None), (2, None, None)], fmt
+        assert rows == [(1, "Ann", dt.datetime(2025, 3, 9, 8, 30)), (2, None, None), (2, None, None)], fmt
         assert got.filter(F.col("source_file_path").isNull()).count() == 0
         again = bronze_ingest(ws, path, fmt, f"bronze_{fmt}", schema if fmt != "parquet" else None,
                               time_columns=("order_date",))
-        assert again.count() == 6  # append-only: a rerun lands the rows again
+        assert again.count() == 3 and ws.table(f"bronze_{fmt}").count() == 6  # a rerun lands the rows again
 
 
 def test_mask_when(spark):
