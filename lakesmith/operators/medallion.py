@@ -8,7 +8,7 @@ joins the fact to its dimensions and masks personal data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesmith.functions.keys import composite_key, row_hash
@@ -38,7 +38,9 @@ PRODUCT_ORDER = [
 
 
 def parse_orders(raw_orders: DataFrame) -> DataFrame:
-    """Bronze orders: ``order_date`` text becomes a UTC timestamp (bad text NULL)."""
+    """Bronze orders: ``order_date`` text becomes a UTC timestamp (bad text NULL); parsed times stay."""
+    if dict(raw_orders.dtypes)["order_date"] != "string":
+        return raw_orders
     return raw_orders.withColumn("order_date", parse_order_time("order_date"))
 
 
@@ -49,8 +51,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
     NULLs.  The kept row is the earliest received, then the smallest source
     file, then the items array that sorts first.
     """
-    parsed = orders if dict(orders.dtypes).get("order_date") != "string" else parse_orders(orders)
-    parsed = drop_null_keys(parsed.select(*ORDER_COLUMNS), ["order_id"])
+    parsed = drop_null_keys(parse_orders(orders).select(*ORDER_COLUMNS), ["order_id"])
     return pick_one(
         parsed,
         ["order_id", "customer_id", "order_date"],
@@ -60,8 +61,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 
 def clean_orders_by_id(orders: DataFrame) -> DataFrame:
     """Strict cleaning: one row per order id, chosen by a total order."""
-    parsed = orders if dict(orders.dtypes).get("order_date") != "string" else parse_orders(orders)
-    parsed = drop_null_keys(parsed.select(*ORDER_COLUMNS), ["order_id"])
+    parsed = drop_null_keys(parse_orders(orders).select(*ORDER_COLUMNS), ["order_id"])
     return pick_one(
         parsed,
         ["order_id"],
@@ -140,7 +140,12 @@ def sales_performance(
         name = mask_prefix("customer_name").alias("Masked_Customer_Name")
     else:
         name = mask_when("customer_name", F.lit(not reveal)).alias("Customer_Name")
-    return joined.select(
+    return serving_columns(joined, name)
+
+
+def serving_columns(lines: DataFrame, name: Column) -> DataFrame:
+    """The serving columns of order lines that carry their customer and product; ``name`` is the buyer's column."""
+    return lines.select(
         F.col("order_id").alias("Order_Number"),
         F.col("order_date").alias("Order_Date"),
         name,

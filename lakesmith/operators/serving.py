@@ -72,3 +72,44 @@ def masked_directory(customers: DataFrame) -> DataFrame:
     return customers.select(
         "customer_id", mask_hidden_short("customer_name").alias("masked_name"), "city"
     )
+
+
+def reconcile_lines(orders: DataFrame, clean: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Order rows, lines and units by outcome, from raw ``orders`` and the ``clean`` ones kept of them.
+
+    Lines of kept orders are 'served' unless their product or customer is
+    unknown; a kept order without lines is 'no_lines'.  What the raw orders
+    have beyond the kept ones is 'repeated_order' or, without an id,
+    'null_order_id'.  All six outcomes are returned.
+    """
+    units = F.coalesce(F.col("item.quantity"), F.lit(0))
+    known = lambda df, key: df.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(f"_known_{key}", F.lit(True))
+    lines = (clean.select("order_id", "customer_id", "order_date", F.posexplode_outer("items").alias("pos", "item"))
+             .withColumns({"product_id": F.col("item.product_id"), "units": units})
+             .join(known(products, "product_id"), "product_id", "left").join(known(customers, "customer_id"), "customer_id", "left"))
+    outcome = (F.when(F.col("pos").isNull(), "no_lines").when(F.col("_known_product_id").isNull(), "unknown_product")
+               .when(F.col("_known_customer_id").isNull(), "unknown_customer").otherwise("served"))
+    lines = lines.withColumn("outcome", outcome)
+    of_kept = ["unknown_product", "unknown_customer", "served", "no_lines"]
+    by_order = lines.groupBy("order_id", "customer_id", "order_date").agg(
+        *[x for o in of_kept for x in (F.count_if(F.col("outcome") == o).alias(f"n_{o}"),
+                                       F.sum(F.when(F.col("outcome") == o, F.col("units"))).alias(f"units_{o}"))])
+
+    def row(name: str, *values) -> Column:
+        columns = zip(("order_rows", "lines", "units"), values, strict=True)
+        return F.struct(F.lit(name).alias("outcome"), *[F.coalesce(x, F.lit(0)).cast("bigint").alias(c) for c, x in columns])
+
+    none = F.lit(0)
+    kept_lines = sum((F.sum(f"n_{o}") for o in of_kept[:3]), none)
+    kept_units = sum((F.coalesce(F.sum(f"units_{o}"), none) for o in of_kept[:3]), none)
+    kept = by_order.agg(F.array(
+        *[row(o, F.count_if(F.col(f"n_{o}") > 0), none if o == "no_lines" else F.sum(f"n_{o}"), F.sum(f"units_{o}")) for o in of_kept],
+        row("repeated_order", -F.count(F.lit(1)), -kept_lines, -kept_units)).alias("r"))
+
+    n_lines = F.greatest(F.coalesce(F.size("items"), none), none)
+    n_units = F.aggregate("items", F.lit(0).cast("bigint"), lambda a, x: a + F.coalesce(x["quantity"], none))
+    raw = orders.select(F.col("order_id").isNull().alias("no_id"), n_lines.alias("n"), n_units.alias("u"))
+    total = lambda which: (F.count_if(which), F.sum(F.when(which, F.col("n"))), F.sum(F.when(which, F.col("u"))))
+    raw = raw.agg(F.array(row("null_order_id", *total(F.col("no_id"))), row("repeated_order", *total(~F.col("no_id")))).alias("r"))
+    return (kept.union(raw).select(F.inline("r")).groupBy("outcome")
+            .agg(*[F.sum(c).alias(c) for c in ("order_rows", "lines", "units")]))

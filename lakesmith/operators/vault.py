@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakesmith.functions.keys import hash_diff as hash_diff_expr
-from lakesmith.functions.keys import hash_key, link_hash_key
+from lakesmith.functions.keys import hash_key, link_hash_key, normalise_key
 from lakesmith.operators.quality import hint_small, pick_one
 
 LOAD_TS = "load_datetime"
@@ -98,13 +98,20 @@ def with_link_keys(lines: DataFrame, keys: Sequence[str], link_col: str,
 
 def link(lines: DataFrame, keys: Sequence[str], link_col: str, hub_keys: Sequence[tuple[str, str]],
          carried: Sequence[str], source: str, load_ts: Column) -> DataFrame:
-    """One row per distinct link hash, with hub hashes and carried keys."""
-    hashed = with_link_keys(lines, keys, link_col, hub_keys)
-    payload = [*carried, *[h for _, h in hub_keys]]
-    rows = hashed.groupBy(link_col).agg(F.min(F.struct(*payload)).alias("_p")).select(
-        link_col, *[F.col(f"_p.{c}").alias(c) for c in payload]
-    )
-    return with_audit(rows, source, load_ts).select(link_col, *payload, LOAD_TS, SOURCE)
+    """One row per distinct link hash, with hub hashes and the ``carried`` keys, which are numbers.
+
+    Lines are grouped by their plain keys, so only one line of each group is
+    hashed.  A text key that is NULL in one line and blank in another counts
+    as NULL.  Several text keys must not contain the separator of the hash.
+    """
+    check_key_types(lines, keys)
+    texts = [k for k in keys if isinstance(lines.schema[k].dataType, T.StringType)]
+    groups = [F.coalesce(normalise_key(k), F.lit("")).alias(k) if k in texts else F.col(k) for k in keys]
+    rows = lines.select(*groups, *[F.col(k).isNull().alias(f"_no_{k}") for k in texts])
+    rows = rows.groupBy(*keys).agg(F.count(F.lit(1)), *[F.bool_or(f"_no_{k}").alias(f"_no_{k}") for k in texts])
+    rows = rows.withColumns({k: F.when(~F.col(f"_no_{k}"), F.col(k)) for k in texts})
+    rows = with_link_keys(rows, keys, link_col, hub_keys)
+    return with_audit(rows, source, load_ts).select(link_col, *carried, *[h for _, h in hub_keys], LOAD_TS, SOURCE)
 
 
 def link_satellite(lines: DataFrame, link_col: str, attrs: Sequence[str], source: str,
@@ -176,15 +183,13 @@ def orphan_links(link_rows: DataFrame, link_col: str, carried: str,
                  checks: Sequence[tuple[str, DataFrame, str, bool]]) -> DataFrame:
     """Link rows whose hub hash has no hub row, one row per (link row, side).
 
-    ``checks`` holds ``(side, hub, hash column, null_is_orphan)``.
+    ``checks`` holds ``(side, hub, hash column, null_is_orphan)``; a hub has
+    one row per hash.  The links are computed once for all sides.
     """
-    parts = []
+    rows, missing = link_rows, []
     for side, hub_df, hash_col, null_is_orphan in checks:
-        rows = link_rows if null_is_orphan else link_rows.filter(F.col(hash_col).isNotNull())
-        missing = rows.join(hub_df.select(hash_col), hash_col, "left_anti")
-        parts.append(missing.select(link_col, carried, F.lit(side).alias("side"),
-                                    F.col(hash_col).alias("missing_hash_key")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = rows.join(hub_df.select(hash_col, F.lit(True).alias(f"_in_{side}")), hash_col, "left")
+        orphan = F.col(f"_in_{side}").isNull() & (F.lit(null_is_orphan) | F.col(hash_col).isNotNull())
+        missing.append(F.when(orphan, F.struct(F.lit(side).alias("side"), F.col(hash_col).alias("missing_hash_key"))))
+    found = rows.select(link_col, carried, F.explode(F.array_compact(F.array(*missing))).alias("_m"))
+    return found.select(link_col, carried, "_m.side", "_m.missing_hash_key")

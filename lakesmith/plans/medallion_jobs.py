@@ -200,6 +200,13 @@ def sales_summary_city(spark: SparkSession, folder: str) -> DataFrame:
     return s.summary_by_city(s.served_lines(*_star(RetailSources(spark, folder))))
 
 
+def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every raw order line ends up: served, or the first reason why it drops out before Gold."""
+    src = RetailSources(spark, folder)
+    return s.reconcile_lines(src.web_orders(), m.clean_orders(src.web_orders()),
+                             src.crm_customers(), src.erp_products())
+
+
 def run_medallion(ws: Workspace, src: RetailSources) -> DataFrame:
     """Bronze landing, duplicate profiling, Silver rebuild and the Gold view.
 

@@ -443,6 +443,30 @@ WHERE NOT EXISTS (SELECT 1 FROM ({HUB_PRODUCT_SQL}) h WHERE h.product_hash_key =
 """
 
 
+SALES_RECONCILIATION_SQL = f"""
+WITH ranked AS (
+  SELECT row_number() OVER () AS row_id, *, row_number() OVER (PARTITION BY order_id, customer_id, order_date
+        ORDER BY received_at ASC NULLS FIRST, source_file ASC NULLS FIRST, items ASC NULLS FIRST) AS rn
+  FROM ({PARSED_ORDERS})),
+exploded AS (
+  SELECT row_id, order_id, customer_id, rn, 1 AS line, unnest(items) AS item FROM ranked WHERE len(items) > 0
+  UNION ALL SELECT row_id, order_id, customer_id, rn, 0, NULL FROM ranked WHERE items IS NULL OR len(items) = 0),
+judged AS (
+  SELECT row_id, line, item.quantity AS quantity, CASE
+      WHEN order_id IS NULL THEN 'null_order_id'
+      WHEN rn > 1 THEN 'repeated_order'
+      WHEN line = 0 THEN 'no_lines'
+      WHEN NOT EXISTS (SELECT 1 FROM erp_products p WHERE p.product_id = item.product_id) THEN 'unknown_product'
+      WHEN NOT EXISTS (SELECT 1 FROM crm_customers c WHERE c.customer_id = exploded.customer_id) THEN 'unknown_customer'
+      ELSE 'served' END AS outcome
+  FROM exploded)
+SELECT o.outcome, count(DISTINCT row_id) AS order_rows, CAST(coalesce(sum(line), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units
+FROM (SELECT unnest(['null_order_id', 'repeated_order', 'unknown_product', 'unknown_customer', 'served', 'no_lines']) AS outcome) o
+LEFT JOIN judged USING (outcome) GROUP BY 1
+"""
+
+
 def load_all() -> dict[str, str]:
     """Query name -> reference SQL, for every job this module states."""
     return {
@@ -458,6 +482,7 @@ def load_all() -> dict[str, str]:
         "masked_customer_directory": MASKED_CUSTOMER_DIRECTORY_SQL,
         "sales_summary_category_month": SALES_SUMMARY_CATEGORY_MONTH_SQL,
         "sales_summary_city": SALES_SUMMARY_CITY_SQL,
+        "sales_reconciliation": SALES_RECONCILIATION_SQL,
         "distinct_order_rows": DISTINCT_ORDER_ROWS_SQL,
         "duplicate_customer_ids": DUPLICATE_CUSTOMER_IDS_SQL,
         "duplicate_key_counts": DUPLICATE_KEY_COUNTS_SQL,

@@ -30,6 +30,18 @@ def instant(text: str) -> Column:
     return F.lit(text).cast("timestamp")
 
 
+def batch_micros(updates: DataFrame) -> dict[int, int]:
+    """Load time of every batch (its greatest ``sent_at``) in epoch microseconds.
+
+    One row per batch number reaches the driver; the data never does.
+    """
+    rows = (
+        updates.groupBy("batch_no").agg(F.unix_micros(F.max("sent_at")).alias("m"))
+        .filter(F.col("batch_no").isNotNull()).orderBy("batch_no").collect()
+    )
+    return {int(r["batch_no"]): int(r["m"]) for r in rows}
+
+
 @dataclass(frozen=True)
 class RetailSources:
     """Reads the retail exports from ``folder`` (``<folder>/<name>.parquet``)."""
@@ -61,3 +73,11 @@ class RetailSources:
 
     def order_feed(self) -> DataFrame:
         return self.read("order_feed")
+
+    def load_time(self) -> Column:
+        """When the first load of these sources takes place."""
+        return instant(FIRST_LOAD)
+
+    def batch_times(self) -> dict[int, int]:
+        """When each CRM batch is loaded, in epoch microseconds."""
+        return batch_micros(self.customer_updates())

@@ -28,6 +28,7 @@ from lakesmith.plans.retail import (
     FIRST_LOAD,
     PRODUCT_ATTRS,
     RetailSources,
+    batch_micros,
     instant,
 )
 from lakesmith.session import Workspace
@@ -52,18 +53,6 @@ def customer_batch(src: RetailSources, batch_no: int = FIRST_BATCH) -> DataFrame
     return scd.prepare_batch(src.customer_updates(), "customer_id", CUSTOMER_ATTRS, batch_no)
 
 
-def batch_micros(updates: DataFrame) -> dict[int, int]:
-    """Load time of every batch (its greatest ``sent_at``) in epoch microseconds.
-
-    One row per batch number reaches the driver; the data never does.
-    """
-    rows = (
-        updates.groupBy("batch_no").agg(F.unix_micros(F.max("sent_at")).alias("m"))
-        .filter(F.col("batch_no").isNotNull()).orderBy("batch_no").collect()
-    )
-    return {int(r["batch_no"]): int(r["m"]) for r in rows}
-
-
 def micros_literal(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
@@ -215,10 +204,13 @@ def apply_history_in_order(store: HistoryStore, times: dict[int, int], batch_for
 
 
 def dimension_copy(ws: Workspace, src: RetailSources, copy: str, frame: DataFrame | None = None) -> DataFrame:
-    """Store the dimension (once per workspace) and an independent copy that merges may change."""
+    """Store the dimension (once per workspace) and an independent copy that merges may change.
+
+    A dimension stored with the columns of its export is copied without them.
+    """
     if not ws.exists(DIM):
         t.write_new_table(ws, DIM, frame if frame is not None else customer_dim(src))
-    return t.clone_table(ws, DIM, copy)
+    return t.write_new_table(ws, copy, ws.table(DIM).drop("exported_at", "source_file"))
 
 
 def stage_batches(ws: Workspace, name: str, reduced: DataFrame, batch_col: str = "batch_no") -> dict[int, bool]:
@@ -329,8 +321,8 @@ def scd2_stage_changes(spark: SparkSession, folder: str) -> DataFrame:
 def _type2(ws: Workspace, src: RetailSources, copy: str, by_value: bool = False) -> DataFrame:
     dimension_copy(ws, src, copy)
     t.add_columns(ws, copy, {scd.IS_CURRENT: "boolean", scd.START: "timestamp", scd.END: "timestamp"})
-    t.update_rows(ws, copy, {scd.IS_CURRENT: F.lit(True), scd.START: instant(FIRST_LOAD)})
-    times = {FIRST_BATCH: batch_micros(src.customer_updates())[FIRST_BATCH]}
+    t.update_rows(ws, copy, {scd.IS_CURRENT: F.lit(True), scd.START: src.load_time()})
+    times = {FIRST_BATCH: src.batch_times()[FIRST_BATCH]}
     return apply_in_order(
         ws, copy, times,
         lambda h, b, ts: scd.scd2(h, customer_batch(src, b), "customer_id", CUSTOMER_ATTRS, ts, by_value=by_value),
@@ -348,8 +340,11 @@ def scd2_by_value_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def scd_framework_run(spark: SparkSession, folder: str) -> DataFrame:
     """Types 0, 1, 3 and 2 from one batch, each in its own copy of the dimension."""
-    src = RetailSources(spark, folder)
-    ws = Workspace(spark, prefix="scd_framework")
+    return run_scd_framework(Workspace(spark, prefix="scd_framework"), RetailSources(spark, folder))
+
+
+def run_scd_framework(ws: Workspace, src: RetailSources) -> DataFrame:
+    """Store the four copies in ``ws``, made from the dimension it holds or else from ``src``."""
     batch = customer_batch(src)
     parts = []
     for scd_type, merge in ((0, lambda d: scd.scd0(d, batch, "customer_id")),

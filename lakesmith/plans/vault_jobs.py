@@ -13,16 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions.keys import hash_diff, hash_key, normalise_key
-from lakesmith.functions.values import money_text
+from lakesmith.functions.values import mask_prefix, money_text
 from lakesmith.operators import medallion as m
 from lakesmith.operators import scd
 from lakesmith.operators import vault as v
 from lakesmith.operators.quality import normalised_key_collisions, pick_one
-from lakesmith.plans.retail import CUSTOMER_ATTRS, FEED_LOAD, FIRST_LOAD, PRODUCT_ATTRS, RetailSources, instant
+from lakesmith.plans.retail import CUSTOMER_ATTRS, FEED_LOAD, FIRST_LOAD, PRODUCT_ATTRS, RetailSources, batch_micros, instant
 from lakesmith.plans.scd_jobs import (
     PRODUCT_BATCH_ORDER,
     apply_in_order,
-    batch_micros,
     batch_time_column,
     customer_batches,
     stage_batches,
@@ -43,6 +42,9 @@ CRM, ERP, WEB = "CRM", "ERP", "WEB_SHOP"
 CUSTOMER_HK, PRODUCT_HK, LINK_HK = "customer_hash_key", "product_hash_key", "link_order_hash_key"
 SAT_COLUMNS = [CUSTOMER_HK, v.HASH_DIFF, *CUSTOMER_ATTRS, v.LOAD_TS, v.SOURCE]
 PRODUCT_SAT_COLUMNS = [PRODUCT_HK, v.HASH_DIFF, *PRODUCT_ATTRS, v.LOAD_TS, v.SOURCE]
+#: Each vault table with its hash key.
+VAULT_KEYS = {HUB_CUSTOMER: CUSTOMER_HK, HUB_PRODUCT: PRODUCT_HK, SAT_CUSTOMER: CUSTOMER_HK,
+              SAT_PRODUCT: PRODUCT_HK, LINK_ORDER: LINK_HK, SAT_LINK: LINK_HK}
 LINK_COLUMNS = [LINK_HK, "order_id", CUSTOMER_HK, PRODUCT_HK, v.LOAD_TS, v.SOURCE]
 
 
@@ -55,21 +57,21 @@ def product_hash_diff() -> Column:
 
 
 def hub_customer_rows(src: RetailSources) -> DataFrame:
-    return v.hub(src.crm_customers(), "customer_id", CUSTOMER_HK, CRM, instant(FIRST_LOAD))
+    return v.hub(src.crm_customers(), "customer_id", CUSTOMER_HK, CRM, src.load_time())
 
 
 def hub_product_rows(src: RetailSources) -> DataFrame:
-    return v.hub(src.erp_products(), "product_id", PRODUCT_HK, ERP, instant(FIRST_LOAD))
+    return v.hub(src.erp_products(), "product_id", PRODUCT_HK, ERP, src.load_time())
 
 
 def sat_customer_rows(src: RetailSources) -> DataFrame:
     return v.satellite(src.crm_customers(), "customer_id", CUSTOMER_HK, CUSTOMER_ATTRS, CRM,
-                       instant(FIRST_LOAD), order=m.CUSTOMER_ORDER)
+                       src.load_time(), order=m.CUSTOMER_ORDER)
 
 
 def sat_product_rows(src: RetailSources) -> DataFrame:
     return v.satellite(src.erp_products(), "product_id", PRODUCT_HK, PRODUCT_ATTRS, ERP,
-                       instant(FIRST_LOAD), order=m.PRODUCT_ORDER)
+                       src.load_time(), order=m.PRODUCT_ORDER)
 
 
 def order_link_lines(orders: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def link_order_rows(orders: DataFrame, load_ts: Column) -> DataFrame:
 
 def sat_link_rows(src: RetailSources) -> DataFrame:
     lines = order_link_lines(m.parse_orders(src.web_orders()))
-    return v.link_satellite(lines, LINK_HK, ["order_date", "quantity"], WEB, instant(FIRST_LOAD))
+    return v.link_satellite(lines, LINK_HK, ["order_date", "quantity"], WEB, src.load_time())
 
 
 def hub_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,28 +372,33 @@ def data_vault_load(spark: SparkSession, folder: str, ws: Workspace | None = Non
     """Full vault load, then CRM batch 1, insert-only; a later load into the same ``ws`` adds what is new.
 
     Returns one row per stored table with its row count and the number of
-    distinct values of its first column.
+    distinct hash keys.
     """
-    src = RetailSources(spark, folder)
     ws = ws or Workspace(spark, prefix="vault")
+    load_vault(ws, RetailSources(spark, folder))
+    return t.table_counts(ws, VAULT_KEYS)
+
+
+def load_vault(ws: Workspace, src: RetailSources) -> None:
+    """Add to the six vault tables of ``ws`` what ``src`` has new, then the first CRM batch."""
     insert_new(ws, HUB_CUSTOMER, hub_customer_rows(src), CUSTOMER_HK)
     insert_new(ws, HUB_PRODUCT, hub_product_rows(src), PRODUCT_HK)
     store_customer_satellite(ws, src)
     append_unknown(ws, SAT_PRODUCT, sat_product_rows(src), PRODUCT_HK, PRODUCT_ATTRS)
-    insert_new(ws, LINK_ORDER, link_order_rows(src.web_orders(), instant(FIRST_LOAD)), LINK_HK)
+    insert_new(ws, LINK_ORDER, link_order_rows(src.web_orders(), src.load_time()), LINK_HK)
     append_unknown(ws, SAT_LINK, sat_link_rows(src), LINK_HK, ["order_date", "quantity"])
-    times = batch_micros(src.customer_updates())
-    load_customer_batch(ws, first_customer_batch(src), F.timestamp_micros(F.lit(times[1])))
-    parts = []
-    for name in (HUB_CUSTOMER, HUB_PRODUCT, SAT_CUSTOMER, SAT_PRODUCT, LINK_ORDER, SAT_LINK):
-        df = ws.table(name)
-        first = df.columns[0]
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(first).alias("distinct_keys"))
-                     .select(F.lit(name).alias("table_name"), "row_count", "distinct_keys"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    load_customer_batch(ws, first_customer_batch(src), F.timestamp_micros(F.lit(src.batch_times()[1])))
+
+
+def vault_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Line-level sales served from the vault: each order line with the active state of its customer and product."""
+    src = RetailSources(spark, folder)
+    customers = v.latest_rows(customer_satellite_replay(src), CUSTOMER_HK).select(CUSTOMER_HK, *CUSTOMER_ATTRS)
+    products = v.latest_rows(product_satellite_all_batches(spark, folder), PRODUCT_HK).select(PRODUCT_HK, *PRODUCT_ATTRS)
+    links = link_order_rows(src.web_orders(), src.load_time()).select(LINK_HK, "order_id", CUSTOMER_HK, PRODUCT_HK)
+    lines = sat_link_rows(src).select(LINK_HK, "order_date", "quantity")
+    joined = lines.join(links, LINK_HK).join(customers, CUSTOMER_HK).join(products, PRODUCT_HK)
+    return m.serving_columns(joined, mask_prefix("customer_name").alias("Masked_Customer_Name"))
 
 
 def product_key_collisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ transactional table format.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,10 @@ def append_table(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
 
     A rerun on the same input appends the same rows again.
     """
+    new = not ws.exists(name)
     df.write.mode("append").format("parquet").saveAsTable(ws.qualified(name))
+    if new:
+        ws.own_version(_location(ws, name))
     return ws.table(name)
 
 
@@ -80,9 +84,17 @@ def _location(ws: Workspace, name: str) -> str:
 def write_new_table(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as table ``name``, replacing it; ``df`` must not read it."""
     df.write.mode("overwrite").format("parquet").saveAsTable(ws.qualified(name))
+    ws.own_version(_location(ws, name))
     return ws.table(name)
 
 
+def table_counts(ws: Workspace, keys: Mapping[str, str]) -> DataFrame:
+    """``row_count`` and exact ``distinct_keys`` (NULLs aside) of each table or view, given with its key column."""
+    parts = [ws.table(name).agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(key).alias("distinct_keys"))
+             .select(F.lit(name).alias("table_name"), "row_count", "distinct_keys") for name, key in keys.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _padded(df: DataFrame, schema: T.StructType) -> DataFrame:
     """``df`` with every column of ``schema`` it lacks added as typed NULL."""
     have = set(df.columns)

@@ -26,7 +26,7 @@ def test_matches_reference_sql(spark, sf01, name):
 
 
 @pytest.mark.parametrize("name", ["dim_customers", "clean_orders", "clean_orders_by_id", "fact_sales",
-                                  "sales_summary_city", "scd2_customers", "scd3_customers",
+                                  "sales_summary_city", "sales_reconciliation", "vault_orphan_links", "scd2_customers", "scd3_customers",
                                   "scd2_all_batches", "link_order", "bronze_quality_profile",
                                   "enforce_order_schema", "export_customers_csv", "export_orders_json"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
