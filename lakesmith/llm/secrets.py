@@ -1,10 +1,12 @@
 """Secret scanning with a random forest that removes false positives.
 
-Any long run of key-like characters is a candidate.  A forest then judges
+Any long run of key-like characters is a candidate, and so is any value, however
+short, that is assigned to a name such as ``password``.  A forest then judges
 candidates by their length, how often and how unusually their characters
 change, how much of them known word parts cover, whether they sit in a path,
 and the words before them.  It is trained on findings whose format or place
-settles what they are, so it can judge those that have neither.
+settles what they are, so it can judge those that have neither, and on made-up
+passwords, since few texts hold enough of them to learn from.
 """
 
 from __future__ import annotations
@@ -26,7 +28,15 @@ from lakesmith.llm.text import text_slices, worker_object
 
 CANDIDATE = re.compile(r"(?<![\w+/-])[A-Za-z0-9+/_-]{16,}+={0,2}(?!\w)", re.ASCII)
 #: Names whose value is a secret, as the last word before it.
-SECRET_NAME = re.compile(r"(?i)(?:password|passwd|pwd|secret|token|api_?key|access_?key|private_?key|credentials?)[\"']?\s*[:=]\s*[\"']?$")
+_ASSIGNMENT = r"(?:password|passwd|pwd|secret|token|api_?key|access_?key|private_?key|credentials?)[\"']?\s*[:=]+>?\s*"
+SECRET_NAME = re.compile(rf"(?i){_ASSIGNMENT}[\"']?$")
+#: One of these is in every such name; looking for them first is much faster in ordinary texts.
+_NAME_PARTS = ("password", "passwd", "pwd", "secret", "token", "key", "credential")
+#: A value assigned to such a name: all between its quotes, or else up to a blank, a quote or the next field of an address.
+ASSIGNED = re.compile(rf"""(?i)(?:{_ASSIGNMENT})+(?:"((?:[^"\\\n]|\\.)++)"|'((?:[^'\\\n]|\\.)++)'|["']?((?:[^\s"'&]|'(?=\w)|&(?!\w+=))+))""")
+#: What stands for a value that is kept elsewhere: variables, placeholders, calls, names of secrets and constants.
+REFERENCE = re.compile(r"\$?\{.*|\$\(.*|\$[A-Z_]+|<.*>?|%\w|\*+|[A-Za-z_]+(?:\.[A-Za-z_]+)*[(\[].*|(?:self|this|os|config|settings|args|env)\.[\w.]+"
+                       r"|(?i:\w*(?:password|passwd|pwd|secret|token|key)|none|null|nil|true|false|str|string|bytes|undefined)")
 #: Key formats of well-known issuers.
 ISSUED_KEY = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,}")
 UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
@@ -62,10 +72,11 @@ class FindingFeatures:
             if text[i:i + 4] in self._dictionary:
                 covered[i:i + 4] = True
         words = before.split()
-        return [len(codes), digit.mean(), upper.mean(), (kind[1:] != kind[:-1]).mean(), self._pairs[lower[:-1], lower[1:]].mean(),
+        steps = max(1, len(codes) - 1)
+        return [len(codes), digit.mean(), upper.mean(), (kind[1:] != kind[:-1]).sum() / steps, self._pairs[lower[:-1], lower[1:]].sum() / steps,
                 covered.mean(), len(set(text)) / len(text), text.count("/"), text.count("-") + text.count("_"),
                 bool(SECRET_NAME.search(before)), before.endswith(("=", ":", '"', "'")), "://" in (words[-1] if words else ""),
-                len(words[-1]) if words else 0]
+                len(words[-1]) if words else 0, before.endswith(('"', "'")), candidate.isalpha(), bool(REFERENCE.fullmatch(candidate))]
 
 
 class RandomForest:
@@ -113,36 +124,87 @@ class RandomForest:
         return total / len(self._trees)
 
 
+def candidates(text: str) -> list[tuple[int, int, str]]:
+    """Start and end of everything in a text that may be a secret, with the text before it; an assigned value may hold others."""
+    found = {(m.start(), m.end()): text[max(0, m.start() - BEFORE):m.start()] for m in CANDIDATE.finditer(text)}
+    lower = text.lower()
+    for m in ASSIGNED.finditer(text) if any(part in lower for part in _NAME_PARTS) else ():
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:  # without quotes, what closes a sentence or a bracket is not part of the value
+            end = start + len(m[3].rstrip(".,;)]}")) if m[3][0] not in "$<{" and "(" not in m[3] else end
+        if end > start:
+            found[start, end] = text[max(0, min(m.start(), start - BEFORE)):start]
+    return [(start, end, before) for (start, end), before in sorted(found.items())]
+
+
+def assigned_examples(count: int = 1500) -> list[tuple[str, str, bool]]:
+    """Made-up findings after a secret's name: passwords as people choose them, and words and references, which are none."""
+    random = np.random.default_rng(9)
+    pick = lambda options: options[random.integers(len(options))]
+    words = ("summer dragon monkey sunshine shadow master flower coffee winter orange sommer passwort schatz hallo berlin fussball "
+             "soleil bonjour amour chocolat verano hola estrella futbol cat red sky admin welcome football").split()
+    prose = "the is required must and for your invalid expired reset not a wird ist oder est pour una debe unknown missing field".split()
+    references = ["${DB_PASSWORD}", "$TOKEN", "<password>", "{{ secret }}", "os.environ['KEY']", "getpass()", "None", "null", "self.token", "*****", "args.pwd", "string"]
+    signs, every = "!.$@#%&*-_+?/:", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789!.$@#%&*-_+?/:"
+    case = lambda word: pick([str.lower, str.lower, str.title, str.upper])(word)
+    kinds = [
+        lambda: case(pick(words)) + str(random.integers(10_000)) + pick(["", *signs]),
+        lambda: case(pick(words)) + pick(signs) + case(pick(words)) + pick(["", str(random.integers(100))]),
+        lambda: case(pick(words)).replace("a", "@").replace("o", "0").replace("s", "$") + pick(signs),
+        lambda: "".join(pick(every) for _ in range(random.integers(4, 33))),
+        lambda: str(random.integers(1000, 10 ** 9)),
+    ]
+    literal = [lambda: case(pick(words)), lambda: " ".join(pick(words) for _ in range(random.integers(2, 6)))]
+    out = []
+    for i in range(count):
+        name = f"{pick(prose)} {pick(['', 'db_', 'my '])}{pick(['password', 'Password', 'passwd', 'pwd', 'secret', 'token', 'api_key'])}"
+        quoted = name + pick([' = "', '="', ": '", '": "', "='"])
+        out.append((pick(kinds)(), pick([quoted, name + pick(["=", " = ", ": ", ":"])]), True))
+        out.append((pick(literal)(), quoted, True) if i % 3 == 0 else (case(pick(words)), name + "=", True) if i % 3 == 1 else
+                   (pick(references), pick([quoted, name + "=", name + ": "]), False))
+        out.append((pick(prose + words), name + pick([": ", ": ", " = "]), False))
+        out.append((pick(references), pick([quoted, name + "=", name + ": "]), False))
+    return out
+
+
 class SecretModel:
     """Judges candidates; made from labelled findings (candidate, text before it, secret or not)."""
 
     def __init__(self, findings: list[tuple[str, str, bool]]):
         self._features = FindingFeatures([c for c, _, secret in findings if not secret])
+        findings = findings + assigned_examples()
         labels = np.array([secret for *_, secret in findings], np.float64)
-        rows = np.array([self._features.of(c, b) for c, b, _ in findings]).reshape(len(findings), -1)
-        self._forest = RandomForest(rows, labels) if len(findings) else None
+        self._forest = RandomForest(np.array([self._features.of(c, b) for c, b, _ in findings]), labels)
 
     def secrets(self, text: str) -> list[tuple[int, int, float]]:
-        """Start, end and score of every candidate in a text that is judged a secret."""
+        """Start, end and score of every candidate in a text that is judged a secret, without those inside another one."""
         # A word in ordinary case can be a secret only where a secret's name stands before it.
-        found = [(m.start(), m.end()) for m in CANDIDATE.finditer(text)
-                 if not (m[0].isalpha() and (m[0][1:].islower() or m[0].isupper()))
-                 or SECRET_NAME.search(text[max(0, m.start() - BEFORE):m.start()])]
-        if not found or self._forest is None:
+        found = [(a, b, before) for a, b, before in candidates(text)
+                 if not ((c := text[a:b]).isalpha() and (c[1:].islower() or c.isupper())) or SECRET_NAME.search(before)]
+        if not found:
             return []
-        rows = np.array([self._features.of(text[a:b], text[max(0, a - BEFORE):a]) for a, b in found])
-        return [(a, b, float(s)) for (a, b), s in zip(found, self._forest.predict(rows), strict=True) if s >= 0.5]
+        scores = self._forest.predict(np.array([self._features.of(text[a:b], before) for a, b, before in found]))
+        out: list[tuple[int, int, float]] = []
+        for (a, b, _), score in sorted(zip(found, scores.tolist(), strict=True), key=lambda x: (x[0][0], -x[0][1])):
+            if score >= 0.5 and (not out or a >= out[-1][1]):
+                out.append((a, b, score))
+        return out
 
 
 def settled_label(value: str, before: str) -> bool | None:
     """Whether a candidate is a secret, where its format or place settles that.
 
     Keys in an issuer's format and values assigned to a secret's name are
-    secrets.  Words of letters alone, UUIDs, numbers and parts of addresses
-    are not.
+    secrets.  Words of letters alone, UUIDs, numbers, parts of addresses and
+    references to a value kept elsewhere are not.  A word right after the sign
+    or quote of such an assignment may be either.
     """
-    if ISSUED_KEY.fullmatch(value) or SECRET_NAME.search(before) and not value.isalpha():
+    if ISSUED_KEY.fullmatch(value):
         return True
+    if SECRET_NAME.search(before):
+        if REFERENCE.fullmatch(value):
+            return False
+        return True if not value.isalpha() else False if before[-1].isspace() else None
     if value.isalpha() or value.isdigit() or UUID.fullmatch(value) or "://" in before.rpartition(" ")[2]:
         return False
     return None
@@ -159,8 +221,8 @@ def fit_secret_model(documents: DataFrame, sample_findings: int = SAMPLE_FINDING
         for batch in batches:
             for text in pc.fill_null(batch.column("text"), ""):
                 text = text.as_py()
-                for m in CANDIDATE.finditer(text):
-                    finding = m[0], text[max(0, m.start() - BEFORE):m.start()]
+                for start, end, before in candidates(text):
+                    finding = text[start:end], before
                     if (secret := settled_label(*finding)) is not None:
                         kept[secret][finding] = zlib.crc32("\n".join(finding).encode())
             for findings in kept:

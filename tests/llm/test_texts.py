@@ -84,6 +84,23 @@ def test_secrets_are_found_masked_and_not_repeated(spark):
     assert all('token = "[SECRET]"' in masked[i] for i in range(80))
 
 
+def test_assigned_passwords_are_secrets_at_any_length(spark):
+    # All passwords below are made up for this test.
+    assigned = {
+        'password = "Sommer2024!" # old': "Sommer2024!", "login with password=ab!c today": "ab!c", "pwd: 'x.Y$z@1'": "x.Y$z@1",
+        '{"passwd": "a1b2.c3d4$e5f6@g7h8!i9", "n": 1}': "a1b2.c3d4$e5f6@g7h8!i9", "db_password=hunter2, and": "hunter2",
+        'password: "correct horse battery staple"': "correct horse battery staple", "https://example.org/?token=a!b1&user=bob": "a!b1",
+        "The password: it is required": None, "token=${TOKEN}": None, 'password = os.environ["PW"]': None, "f(token: str, n: int)": None,
+    }
+    texts = dict(enumerate(assigned))
+    docs = table(spark, texts)
+    model = secrets.fit_secret_model(docs)
+    found = {r["doc_id"]: texts[r["doc_id"]][r["start"]:r["start"] + r["length"]] for r in secrets.find_secrets(docs, model).collect()}
+    assert found == {i: value for i, value in enumerate(assigned.values()) if value}
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(docs, model).collect()}
+    assert masked == {i: text.replace(value, "[SECRET]") if value else text for i, (text, value) in enumerate(assigned.items())}
+
+
 def test_near_duplicates_equal_brute_force_components(spark):
     # Chains of copies, each edited a little further, beside unrelated texts that share a passage.
     passage, texts, words = prose(1, 60), {}, prose(2, 200)
