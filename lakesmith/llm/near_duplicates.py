@@ -32,8 +32,11 @@ from lakesmith.llm.text import SpanHashes, per_document, scramble, spans, utf8
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: At a similarity of 0.8 a sketch of 5 shingles agrees with probability 0.33, so 32 sketches all differ once in 300,000 pairs.
+#: At a similarity of 0.8 a sketch of 5 shingles agrees with probability 0.33 in long texts, so 32 sketches all differ once in 300,000 pairs.
 SKETCH_SHINGLES = 5
+#: In short texts it agrees less often, or never, so texts of up to so many shingles (right) also get sketches of fewer (left).
+#: With them all sketches differ at most once in 100,000 pairs, whatever the texts' length.
+SMALLER_SKETCHES = {4: 40, 3: 5}
 SKETCHES = 32
 LEADER_ROUNDS = 2
 #: Leftover groups of more documents than this are compared inside tasks, not as rows of pairs, in blocks of this size.
@@ -69,10 +72,10 @@ def labelled_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return shingles, scramble(shingles + occurrence * np.uint64(0x9E3779B97F4A7C15)), bounds
 
 
-def _order_sketches(shingles: np.ndarray, labelled: np.ndarray) -> np.ndarray:
-    """One value for each random order: the document's smallest labelled shingles, in text order."""
+def _order_sketches(shingles: np.ndarray, labelled: np.ndarray, size: int) -> np.ndarray:
+    """One value for each random order: the document's ``size`` smallest labelled shingles, or all it has, in text order."""
     seeds = np.random.default_rng(5).integers(1, 1 << 63, (2, SKETCHES, 1), dtype=np.uint64)
-    size, out = min(SKETCH_SHINGLES, len(labelled)), np.zeros(SKETCHES, np.uint64)
+    size, out = min(size, len(labelled)), np.zeros(SKETCHES, np.uint64)
     step = max(1, _CELLS // len(labelled))
     for at in range(0, SKETCHES, step):
         ranks = (labelled ^ seeds[0, at:at + step]) * (seeds[1, at:at + step] | np.uint64(1))
@@ -86,13 +89,19 @@ def _order_sketches(shingles: np.ndarray, labelled: np.ndarray) -> np.ndarray:
     return out
 
 
+def _all_sketches(shingles: np.ndarray, labelled: np.ndarray) -> np.ndarray:
+    """The document's sketches of every size that applies to it."""
+    sizes = [SKETCH_SHINGLES, *(size for size, most in SMALLER_SKETCHES.items() if size < len(labelled) <= most)]
+    return np.concatenate([_order_sketches(shingles, labelled, size) for size in sizes])
+
+
 def sketch(texts: pa.Array) -> dict[str, pa.Array | list | np.ndarray]:
     """Digest, shingle count, order sketches and the labelled shingles of each text."""
     shingles, labelled, bounds = labelled_shingles(texts)
     short = labelled.astype(np.uint32)
     rows, sequences = [], []
     for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        rows.append(_order_sketches(shingles[start:end], labelled[start:end]).view(np.int64) if end > start else [])
+        rows.append(_all_sketches(shingles[start:end], labelled[start:end]).view(np.int64) if end > start else [])
         sequences.append(short[start:end].tobytes())
     return {"digest": pa.array([hashlib.sha256(t.as_buffer()).digest()[:16] for t in texts], pa.binary()),
             "n_shingles": np.diff(bounds), "sketches": pa.array(rows, pa.list_(pa.int64())),

@@ -113,6 +113,10 @@ def test_near_duplicates_equal_brute_force_components(spark):
         texts[i] = " ".join(words)
     texts |= {200 + i: " ".join(passage + prose(300 + i, 60)) for i in range(100)}
     texts |= {400: None, 401: "", 402: texts[3], 403: "two words", 404: "two words", 405: "other words"}
+    # Short texts and their copies with one more word at an end.
+    for i in range(40):
+        words = prose(5000 + i, 9 + i % 2)
+        texts |= {500 + 2 * i: " ".join(words), 501 + 2 * i: " ".join(words[1:] if i % 4 < 2 else words[:-1])}
 
     shingles = {i: [tuple((t or "").split()[j:j + 5]) for j in range(max(1, len((t or "").split()) - 4))] for i, t in texts.items()}
     label = {i: i for i in texts}
