@@ -9,7 +9,7 @@ key's state changed against its latest row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakesmith.functions.keys import hash_diff, hash_key, normalise_key
@@ -136,9 +136,27 @@ def append_unknown(ws: Workspace, table: str, rows: DataFrame, hash_col: str, at
     return t.append_evolve(ws, table, rows)
 
 
+def append_changed(ws: Workspace, table: str, rows: DataFrame, hash_col: str, attrs: list[str]) -> DataFrame:
+    """Append the rows whose attributes (NULLs equal) differ from the key's state at their load time; create the table if absent.
+
+    A return to an earlier state is a change.  A load that runs again finds its
+    own rows, also where later ones have been stored since.
+    """
+    if ws.exists(table):
+        by_time = Window.partitionBy(hash_col).orderBy(F.unix_micros(v.LOAD_TS))
+        stored = ws.table(table).select(
+            hash_col, *attrs, F.col(v.LOAD_TS).alias("_from"), F.count(F.lit(1)).over(by_time.rangeBetween(0, 0)).alias("_n"),
+            F.min(v.LOAD_TS).over(by_time.rangeBetween(1, Window.unboundedFollowing)).alias("_until"))
+        now, since = rows[v.LOAD_TS], stored["_from"]
+        # Of several states stored for one instant none is sure to be in force later.
+        in_force = (now == since) | (now > since) & (stored["_until"].isNull() | (now < stored["_until"])) & (stored["_n"] == 1)
+        rows = rows.join(stored, [*(rows[c].eqNullSafe(stored[c]) for c in (hash_col, *attrs)), in_force], "left_anti")
+    return t.append_evolve(ws, table, rows)
+
+
 def store_customer_satellite(ws: Workspace, src: RetailSources) -> DataFrame:
-    """Store what the customer satellite does not hold yet, then add and fill ``hash_diff`` in place."""
-    append_unknown(ws, SAT_CUSTOMER, sat_customer_rows(src), CUSTOMER_HK, CUSTOMER_ATTRS)
+    """Store the customers' changed states, then add and fill ``hash_diff`` in place."""
+    append_changed(ws, SAT_CUSTOMER, sat_customer_rows(src), CUSTOMER_HK, CUSTOMER_ATTRS)
     return backfill(ws)
 
 
@@ -384,10 +402,12 @@ def load_vault(ws: Workspace, src: RetailSources) -> None:
     insert_new(ws, HUB_CUSTOMER, hub_customer_rows(src), CUSTOMER_HK)
     insert_new(ws, HUB_PRODUCT, hub_product_rows(src), PRODUCT_HK)
     store_customer_satellite(ws, src)
-    append_unknown(ws, SAT_PRODUCT, sat_product_rows(src), PRODUCT_HK, PRODUCT_ATTRS)
+    append_changed(ws, SAT_PRODUCT, sat_product_rows(src), PRODUCT_HK, PRODUCT_ATTRS)
     insert_new(ws, LINK_ORDER, link_order_rows(src.web_orders(), src.load_time()), LINK_HK)
     append_unknown(ws, SAT_LINK, sat_link_rows(src), LINK_HK, ["order_date", "quantity"])
-    load_customer_batch(ws, first_customer_batch(src), F.timestamp_micros(F.lit(src.batch_times()[1])))
+    batch = customer_sat_batch(first_customer_batch(src), F.timestamp_micros(F.lit(src.batch_times()[1])))
+    insert_new(ws, HUB_CUSTOMER, batch.select(CUSTOMER_HK, "customer_id", v.LOAD_TS, v.SOURCE), CUSTOMER_HK)
+    append_changed(ws, SAT_CUSTOMER, batch.select(*SAT_COLUMNS), CUSTOMER_HK, [v.HASH_DIFF])
 
 
 def vault_sales_mart(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,6 +94,37 @@ def test_a_later_vault_load_adds_what_is_new_to_every_table(spark, sf001, sf01):
     assert after["link_order"] == after["sat_link_order_details"]
 
 
+def test_a_return_to_an_earlier_state_is_stored_and_a_rerun_is_not(spark, sf001):
+    class Delivery(RetailSources):
+        def erp_products(self):
+            products = super().erp_products()
+            return products.withColumn("price", F.lit(self.price).cast(products.schema["price"].dataType))
+
+        def crm_customers(self):
+            return super().crm_customers().withColumn("city", F.lit(f"city {self.price}"))
+
+        def load_time(self):
+            return F.lit(self.at).cast("timestamp")
+
+    def load(price, at):
+        src = Delivery(spark, sf001)
+        object.__setattr__(src, "price", price)
+        object.__setattr__(src, "at", at)
+        vault_jobs.load_vault(ws, src)
+
+    ws = Workspace(spark, prefix="returns")
+    deliveries = [(10, "2024-12-31T00:00:00Z"), (20, "2028-01-01T00:00:00Z"), (10, "2028-02-01T00:00:00Z")]
+    for delivery in deliveries:
+        load(*delivery)
+    products = ws.table(vault_jobs.SAT_PRODUCT).groupBy(vault_jobs.PRODUCT_HK).agg(F.count("*").alias("n"), F.max_by("price", "load_datetime").alias("price"))
+    assert {(r.n, float(r.price)) for r in products.collect()} == {(3, 10.0)}
+    stored = {name: bag(ws.table(name)) for name in (vault_jobs.SAT_PRODUCT, vault_jobs.SAT_CUSTOMER)}
+    latest = ws.table(vault_jobs.SAT_CUSTOMER).groupBy(vault_jobs.CUSTOMER_HK).agg(F.max_by("city", "load_datetime").alias("city"))
+    assert latest.filter("city = 'city 10'").count() >= spark.read.parquet(f"{sf001}/crm_customers.parquet").select("customer_id").na.drop().distinct().count()
+    load(*deliveries[0])
+    assert {name: bag(ws.table(name)) for name in stored} == stored
+
+
 def test_products_at_an_instant_and_sales_by_city_at_order(spark, sf001):
     instant = dt.datetime(2026, 1, 1)
     history = scd_jobs.scd2_products_all_batches(spark, sf001).collect()
