@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.llm.sampling import first_by_hash
 from lakesmith.llm.text import filter_documents, per_document, totals, worker_object
 
 UNDETERMINED = "und"
@@ -49,7 +50,7 @@ class _Table:
     def __init__(self, tables: list[Counter], least: int):
         sums = [max(1, t.total()) for t in tables]
         self.keys = sorted({k for t in tables for k, n in t.items() if n >= least})
-        counts = np.array([[max(t[k], 0.5) for t in tables] for k in self.keys]).reshape(-1, len(tables))
+        counts = np.array([[max(t[k], 0.5) for t in tables] for k in self.keys]).reshape(len(self.keys), len(tables))
         self.rows = np.log(counts / np.array(sums)).astype(np.float32)
 
 
@@ -147,12 +148,11 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
     """Fit on about ``sample_rows`` documents with a text and a ``lang``, the first by a hash of their id.
 
     The hash makes the sample the same on every run and independent of how
-    rows are stored; the driver holds only these texts.
+    rows are stored; the driver holds only these texts.  Without any such document
+    the model knows no language.
     """
-    usable = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").withColumn("_order", F.xxhash64("doc_id"))
-    last = usable.select("_order").orderBy("_order").limit(sample_rows).agg(F.max("_order")).first()[0]
-    chosen = usable.filter(F.col("_order") <= F.lit(last)).limit(sample_rows).select("text", "lang")
-    return LanguageModel((r["text"], r["lang"]) for r in chosen.collect())
+    usable = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
+    return LanguageModel((r["text"], r["lang"]) for r in first_by_hash(usable, "doc_id", sample_rows).collect())
 
 
 class SharedScorer:
@@ -168,14 +168,20 @@ class SharedScorer:
 def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``lang_pred`` and ``score`` for every document, from its whole text alone.
 
-    Null and empty texts and texts without letters are ``und``.  Repeated rows
+    Null and empty texts and texts without letters are ``und``, and so is every
+    text if the model was fitted without a labelled document.  Repeated rows
     get equal results; an empty table gives an empty result.
     """
     return per_document(documents, SharedScorer(documents.sparkSession, model), "lang_pred string, score double")
 
 
 def keep_known_languages(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents whose language is told with at least ``min_score``, with all their columns."""
+    """The documents whose language is told with at least ``min_score``, with all their columns.
+
+    A model that knows no language has nothing to tell them apart by, and keeps all.
+    """
+    if not model.languages:
+        return documents
     scorer = SharedScorer(documents.sparkSession, model)
 
     def accept(texts: pa.Array) -> np.ndarray:

@@ -79,10 +79,11 @@ class ChunkTokenizer(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as the tokenizer gives them without adding special tokens."""
-        if any(s in text for s in self._special):  # these are cut out before anything else
+        lowered = text.lower()
+        if any(s in lowered for s in self._special):  # only as written are these cut out before anything else
             return self._encode(text)
         if "\u03a3" not in text:  # Python lowers a sigma by its place in the word
-            text = text.lower()
+            text = lowered
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
     def tidy(self) -> None:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from lakesmith.llm.text import SpanHashes, byte_set, filter_documents, per_document, scramble, spans, totals, utf8
+from lakesmith.llm.text import SpanHashes, byte_set, filter_documents, per_document, repeated, scramble, spans, totals, utf8
 
 WHITE_SPACE = byte_set(b" \t\n\v\f\r")
 SYMBOLS = byte_set(b"#*$%&|<>")
@@ -28,8 +28,8 @@ MAX_LINE_SHARE = 0.25
 MAX_SYMBOLS = 0.3
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "repeat_share_3 double, repeat_share_5 double, repeat_share_8 double, line_share double, "
-            "base_failed boolean, kept boolean")
+            "base_failed boolean, kept boolean, "
+            "repeat_share_3 double, repeat_share_5 double, repeat_share_8 double, line_share double")
 
 
 def _seen_before(keys: np.ndarray) -> np.ndarray:
@@ -40,17 +40,6 @@ def _seen_before(keys: np.ndarray) -> np.ndarray:
     return again
 
 
-def _repeated(keys: np.ndarray) -> np.ndarray:
-    """True where a key occurs twice or more."""
-    ordered = np.sort(keys)
-    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-    if not len(twice):
-        return np.zeros(len(keys), bool)
-    at = np.searchsorted(twice, keys)
-    at[at == len(twice)] = 0
-    return twice[at] == keys
-
-
 def measure(texts: pa.Array) -> dict[str, np.ndarray]:
     """Repetition measures and the verdict for each text."""
     data, offsets = utf8(texts)
@@ -71,7 +60,7 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
         if n not in MAX_REPEATED or not len(rolled):
             continue
         whole = np.flatnonzero(doc[:len(rolled)] == doc[n - 1:])
-        twice = whole[_repeated(scramble(rolled[whole]) ^ salt[whole])]
+        twice = whole[repeated(scramble(rolled[whole]) ^ salt[whole])]
         edges = np.zeros(len(starts) + 1, np.int32)
         edges[twice] += 1
         edges[twice + n] -= 1
@@ -98,8 +87,8 @@ def measure(texts: pa.Array) -> dict[str, np.ndarray]:
         kept &= shares.get(n, nothing) <= most
     return {
         "n_words": n_words, "word_chars": chars, "n_symbols": symbols, "n_dup_lines": dup_lines,
-        "n_repeat_words": repeat_words, **{f"repeat_share_{n}": shares.get(n, nothing) for n in MAX_REPEATED},
-        "line_share": line_share, "base_failed": failed, "kept": kept,
+        "n_repeat_words": repeat_words, "base_failed": failed, "kept": kept,
+        **{f"repeat_share_{n}": shares.get(n, nothing) for n in MAX_REPEATED}, "line_share": line_share,
     }
 
 

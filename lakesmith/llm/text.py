@@ -150,6 +150,29 @@ def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
 
 
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """True where a key occurs twice or more."""
+    ordered = np.sort(keys)
+    twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(twice):
+        return np.zeros(len(keys), bool)
+    at = np.searchsorted(twice, keys)
+    at[at == len(twice)] = 0
+    return twice[at] == keys
+
+
+def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words ``data[starts:ends]`` end to end with one space after each, and where each word starts (with the end last)."""
+    sizes = ends - starts
+    places = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(sizes + 1, out=places[1:])
+    out = np.full(places[-1], 32, np.uint8)
+    inside = np.ones(len(out), bool)
+    inside[places[1:] - 1] = False
+    out[inside] = data[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
+    return out, places
+
+
 def totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between consecutive ``bounds``."""
     sums = np.zeros(len(values) + 1, np.int64)

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesmith.llm.sampling import first_by_hash
 from lakesmith.llm.text import SpanHashes, byte_set, per_document, spans, utf8, worker_object
 
 #: Labelled documents that the model is fitted on, at most.
@@ -217,9 +218,7 @@ def _best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on about ``sample_rows`` labelled documents, the first by a hash of their id, in their whole length."""
-    known = labels.filter("toxic IS NOT NULL").select("doc_id", "toxic", F.xxhash64("doc_id").alias("_order"))
-    last = known.select("_order").orderBy("_order").limit(sample_rows).agg(F.max("_order")).first()[0]
-    chosen = known.filter(F.col("_order") <= F.lit(last)).limit(sample_rows)
+    chosen = first_by_hash(labels.filter("toxic IS NOT NULL").select("doc_id", "toxic"), "doc_id", sample_rows)
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("_order", F.coalesce("text", F.lit("")).alias("text"), "toxic").toPandas().sort_values(["_order", "text"]))
     return ToxicityModel().fit(pa.array(rows["text"], pa.string()), rows["toxic"].to_numpy(np.int64))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from lakesmith.llm import language, near_duplicates, repetition, secrets, toxicity
+from lakesmith.llm.sampling import first_by_hash
 from tests.llm.conftest import prose, table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -143,3 +144,20 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "PAIRED_GROUP", 2)
     monkeypatch.setattr(near_duplicates, "BLOCK", 3)
     test_near_duplicates_equal_brute_force_components(spark)
+
+
+def test_a_corpus_without_labelled_languages_is_undetermined_and_kept(spark):
+    unlabelled = table(spark, {1: "ein kleiner Text", 2: None, 3: ""})
+    for training in (unlabelled, table(spark, {})):
+        model = language.fit_language_model(training)
+        assert {tuple(r) for r in language.predict_languages(unlabelled, model).collect()} == {(i, "und", 0.0) for i in (1, 2, 3)}
+        assert language.keep_known_languages(unlabelled, model).count() == 3
+        assert language.predict_languages(table(spark, {}), model).count() == 0
+
+
+def test_a_sample_holds_the_lowest_hashes_of_a_table(spark):
+    ids = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    every = first_by_hash(ids, "doc_id", 30_000).orderBy("_order").collect()
+    assert len(every) == 20_000
+    assert sorted(first_by_hash(ids, "doc_id", 500).collect(), key=lambda r: r["_order"]) == every[:500]
+    assert first_by_hash(ids.limit(0), "doc_id", 5).count() == 0

@@ -61,6 +61,7 @@ def test_packing_places_every_token_once_without_gaps(spark, odd_texts, tokenize
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     texts = odd_texts | {100 + i: " ".join(prose(i, i)) for i in range(250)}
+    texts |= {400: "a <|ENDOFTEXT|> b", 401: "<|StartOfText|>x Σ", 402: "A <|endoftext|> B <|ENDOFTEXT|>"}
     rows = packing.pack_documents(table(spark, [*texts.items(), (9, odd_texts[9])]), path).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
