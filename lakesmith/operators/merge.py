@@ -24,20 +24,23 @@ from lakesmith.operators.quality import hint_small
 _HIT = "_s_hit"
 
 
-def _prefixed(source: DataFrame, on: Sequence[str]) -> DataFrame:
+def _prefixed(source: DataFrame, on: Sequence[str], unique: bool = False) -> DataFrame:
     """Source columns as ``s_<name>`` beside the keys, with a match flag.
 
     Two source rows for one key would double the target's row, so they are an
-    error.  Rows with a NULL in the key match nothing and may repeat.
+    error.  Rows with a NULL in the key match nothing and may repeat.  A source
+    that is ``unique`` by its making is not checked, which saves a shuffle.
     """
+    columns = [*on, *[F.col(c).alias(f"s_{c}") for c in source.columns]]
+    if unique:
+        return source.select(*columns, F.lit(True).alias(_HIT))
     same_key = F.count(F.lit(1)).over(Window.partitionBy(*on))
     complete = F.lit(True)
     for c in on:
         complete = complete & F.col(c).isNotNull()
     repeated = F.raise_error(F.lit(f"the merge source has several rows for one key ({', '.join(on)})")).cast("boolean")
     return source.select(
-        *on,
-        *[F.col(c).alias(f"s_{c}") for c in source.columns],
+        *columns,
         F.when(complete & (same_key > 1), repeated).otherwise(F.lit(True)).alias(_HIT),
     )
 
@@ -84,13 +87,14 @@ def merge_upsert(
     when: Column | None = None,
     values: Mapping[str, Column] | None = None,
     small: bool | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Update matched rows that pass ``when`` with ``updates``; insert the rest.
 
     All update expressions see the old values of both sides.  Several
     source rows for one key are an error.
     """
-    joined = target.join(hint_small(_prefixed(source, on), small), list(on), "left")
+    joined = target.join(hint_small(_prefixed(source, on, unique), small), list(on), "left")
     hit = F.coalesce(F.col(_HIT), F.lit(False))
     guard = hit if when is None else hit & F.coalesce(when, F.lit(False))
     cols = []
@@ -109,6 +113,7 @@ def explode_merge(
     on: Sequence[str],
     rows_for: Callable[[Column], Column],
     small: bool | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Merge where one matched target row may become several rows.
 
@@ -117,6 +122,6 @@ def explode_merge(
     result explodes it.  One pass over the target produces both the updated
     and the newly opened rows.
     """
-    joined = target.join(hint_small(_prefixed(source, on), small), list(on), "left")
+    joined = target.join(hint_small(_prefixed(source, on, unique), small), list(on), "left")
     hit = F.coalesce(F.col(_HIT), F.lit(False))
     return joined.select(F.explode(rows_for(hit)).alias("_r")).select("_r.*")

@@ -190,7 +190,8 @@ def scd2(history: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str], l
 
 
 def scd2_step(current: DataFrame, batch: DataFrame, key: str, attrs: Sequence[str], load_ts: Column,
-              hash_col: str | None = "row_hash", by_value: bool = False, small: bool | None = None) -> DataFrame:
+              hash_col: str | None = "row_hash", by_value: bool = False, small: bool | None = None,
+              unique: bool = False) -> DataFrame:
     """The current versions after a batch, plus the versions the batch closed.
 
     ``current`` holds only open versions.  The result's closed rows
@@ -224,7 +225,7 @@ def scd2_step(current: DataFrame, batch: DataFrame, key: str, attrs: Sequence[st
     def rows_for(hit: Column) -> Column:
         return F.when(hit & change, F.array(version(False), version(True))).otherwise(F.array(unchanged))
 
-    updated = explode_merge(current, batch, [key], rows_for, small)
+    updated = explode_merge(current, batch, [key], rows_for, small, unique)
     opened = insert_rows(
         current, batch, [key],
         values={IS_CURRENT: F.lit(True), START: load_ts, END: F.lit(None)}, small=small,

@@ -12,7 +12,8 @@ which gives the same rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from lakesmith.plans.retail import (
 )
 from lakesmith.session import Workspace
 from lakesmith.sources import tables as t
+from lakesmith.sources.keyed import KeyedTable
 
 DIM = "silver_dim_customers"
 SCD2_COLUMNS = [*DIM_CUSTOMER_COLUMNS, scd.IS_CURRENT, scd.START, scd.END]
@@ -101,24 +103,23 @@ def apply_in_order(ws: Workspace, table: str, times: dict[int, int],
 
 
 class HistoryStore:
-    """A stored type 2 history whose closed versions are never rewritten.
-
-    Each batch's step (the versions it closes plus the next current
-    versions) is written once, split by ``is_current`` into a new version
-    folder.  Its closed part is then registered as one more partition of the
-    append-only ``<name>_closed`` table and ``<name>_current`` is repointed to
-    its current part; both are catalog operations.  The history is the view
-    ``<name>`` over the two tables.  A batch costs one write that grows with
-    the number of keys and the batch, not with the length of the history, and
-    re-running a batch that failed half-way registers nothing twice.  The last
-    applied batch is recorded with the table, so a later run, or one after a
-    failure, goes on from there.
+    """A stored type 2 history: closed versions are never rewritten, current ones only bucket by bucket.
+
+    Current versions lie in ``<name>_current``, a :class:`KeyedTable`; a batch
+    reads and replaces only the buckets of its own keys.  The versions that it
+    closes form one partition of ``<name>_closed``.  The history is the view
+    ``<name>`` over both.
+
+    A batch stores its closed versions first and then the buckets.  If it fails
+    in between, applying it again keeps the former and goes over the latter,
+    where a batch that is already in changes nothing.  The last applied batch is
+    noted with the table, so a later run goes on from there.
     """
 
-    def __init__(self, ws: Workspace, name: str):
+    def __init__(self, ws: Workspace, name: str, key: str = "customer_id", buckets: int | None = None):
         self.ws, self.name = ws, name
-        self.closed, self.current = f"{name}_closed", f"{name}_current"
-        self._written = ""
+        self.closed = f"{name}_closed"
+        self.current = KeyedTable(ws, f"{name}_current", key, buckets)
 
     @property
     def columns(self) -> list[str]:
@@ -126,64 +127,44 @@ class HistoryStore:
 
     def applied(self) -> int:
         """The number of the last batch that the stored history includes; 0 for none."""
-        rows = self.ws.spark.sql(f"SHOW TBLPROPERTIES {self.ws.qualified(self.current)}").filter("key = 'applied_batch'").collect()
-        return int(rows[0]["value"]) if rows else 0
+        return int(self.current.property("applied_batch") or 0)
 
     def create(self, initial: DataFrame) -> DataFrame:
-        """Store the first versions; a history that is there already is opened as it is."""
+        """Store the first versions, all of them open; a history that is there already is opened as it is."""
         if self.ws.exists(self.name):
             return self.table()
-        data = [f for f in initial.schema.fields if f.name != scd.IS_CURRENT]
+        self.current.create(initial.drop(scd.IS_CURRENT))
+        q, data = self.ws.qualified, [f for f in initial.schema.fields if f.name != scd.IS_CURRENT]
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data)
-        folder = self._write_step(initial)
-        spark, q = self.ws.spark, self.ws.qualified
-        spark.sql(f"CREATE TABLE {q(self.current)} ({ddl}) USING parquet LOCATION '{folder}/{scd.IS_CURRENT}=true'")
-        spark.sql(f"CREATE TABLE {q(self.closed)} ({ddl}, closed_in int) USING parquet PARTITIONED BY (closed_in) "
-                  f"LOCATION '{self.ws.location}/{self.closed}'")
-        self._register(folder, 0)
+        self.ws.spark.sql(f"CREATE TABLE {q(self.closed)} ({ddl}, closed_in int) USING parquet "
+                          "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (closed_in)")
         select = ", ".join(f"`{c}`" if c != scd.IS_CURRENT else "{flag} AS is_current" for c in initial.columns)
         query = (f"SELECT {select.format(flag='false')} FROM {q(self.closed)} "
-                 f"UNION ALL SELECT {select.format(flag='true')} FROM {q(self.current)}")
+                 f"UNION ALL SELECT {select.format(flag='true')} FROM {q(self.current.name)}")
         return t.create_view(self.ws, self.name, query)
 
-    def apply(self, batch: DataFrame, key: str, attrs, load_ts: Column, batch_no: int,
-              hash_col: str | None = "row_hash", by_value: bool = False, small: bool | None = None) -> None:
-        current = self.ws.table(self.current).withColumn(scd.IS_CURRENT, F.lit(True)).select(*self.columns)
-        step = scd.scd2_step(current, batch, key, attrs, load_ts, hash_col, by_value, small)
-        self._register(self._write_step(step), batch_no)
-        self.ws.spark.sql(f"ALTER TABLE {self.ws.qualified(self.current)} SET TBLPROPERTIES ('applied_batch' = '{batch_no}')")
-
-    def _write_step(self, step: DataFrame) -> str:
-        folder = self.ws.new_version_path(self.name)
-        step.write.mode("errorifexists").partitionBy(scd.IS_CURRENT).parquet(folder)
-        return folder
-
-    def _register(self, folder: str, batch_no: int) -> None:
-        spark, q = self.ws.spark, self.ws.qualified
-        jvm = spark.sparkContext._jvm
-        closed_part = jvm.org.apache.hadoop.fs.Path(f"{folder}/{scd.IS_CURRENT}=false")
-        fs = closed_part.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(closed_part):
-            spark.sql(f"ALTER TABLE {q(self.closed)} ADD IF NOT EXISTS PARTITION (closed_in={batch_no}) "
-                      f"LOCATION '{folder}/{scd.IS_CURRENT}=false'")
-        current_part = jvm.org.apache.hadoop.fs.Path(f"{folder}/{scd.IS_CURRENT}=true")
-        if not fs.exists(current_part):
-            fs.mkdirs(current_part)
-        spark.sql(f"ALTER TABLE {q(self.current)} SET LOCATION '{folder}/{scd.IS_CURRENT}=true'")
-        spark.catalog.refreshTable(q(self.current))
-        spark.catalog.refreshTable(q(self.closed))
-        # The current versions that these replace, if this run wrote them, are of no more use.
-        self.ws.forget_version(self._written)
-        self._written = self.ws.own_version(f"{folder}/{scd.IS_CURRENT}=true")
+    def apply(self, batch: DataFrame, attrs, load_ts: Column, batch_no: int, hash_col: str | None = "row_hash",
+              by_value: bool = False, small: bool | None = None, buckets: Sequence[int] | None = None,
+              unique: bool = False) -> None:
+        """Apply a batch of one row per key (checked unless ``unique``); ``buckets`` are those of its keys, if known."""
+        buckets = self.current.buckets_of(batch) if buckets is None else buckets
+        current = self.current.read(buckets).withColumn(scd.IS_CURRENT, F.lit(True)).select(*self.columns)
+        step = scd.scd2_step(current, batch, self.current.key, attrs, load_ts, hash_col, by_value, small, unique)
+        closed = self.ws.qualified(self.closed)
+        if self.ws.spark.sql(f"SHOW PARTITIONS {closed} PARTITION (closed_in={batch_no})").isEmpty():
+            rows = step.filter(~F.col(scd.IS_CURRENT)).drop(scd.IS_CURRENT).withColumn("closed_in", F.lit(batch_no))
+            rows.write.insertInto(closed, overwrite=True)
+        self.current.replace(step.filter(scd.IS_CURRENT))
+        self.current.set_property("applied_batch", batch_no)
 
     def table(self) -> DataFrame:
         return self.ws.table(self.name)
 
 
-def apply_history_in_order(store: HistoryStore, times: dict[int, int], batch_for, key: str, attrs,
-                           small: dict[int, bool], hash_col: str | None = "row_hash", by_value: bool = False,
+def apply_history_in_order(store: HistoryStore, times: dict[int, int], staged: str, attrs,
+                           sizes: dict[int, BatchSize], hash_col: str | None = "row_hash", by_value: bool = False,
                            check: bool = True) -> DataFrame:
-    """Apply batches to a :class:`HistoryStore` strictly in batch order, storing after each.
+    """Apply the batches in table ``staged`` to a :class:`HistoryStore` strictly in batch order, storing after each.
 
     Batches that the history includes already are passed over.  With ``check``
     a batch not later than the current versions (or than the batch before it)
@@ -197,8 +178,9 @@ def apply_history_in_order(store: HistoryStore, times: dict[int, int], batch_for
                 raise ValueError(f"batch {batch_no} is not later than the batch before it")
             if previous is None:
                 check_later(store.ws, store.name, us)
-        store.apply(batch_for(batch_no), key, attrs, micros_literal(us), batch_no, hash_col, by_value,
-                    small.get(batch_no, False))
+        size = sizes.get(batch_no, BatchSize(False, []))
+        store.apply(staged_batch(store.ws, staged, batch_no).drop("sent_at"), attrs, micros_literal(us), batch_no, hash_col,
+                    by_value, size.small, size.buckets, unique=True)
         previous = us
     return store.table()
 
@@ -213,6 +195,22 @@ def dimension_copy(ws: Workspace, src: RetailSources, copy: str, frame: DataFram
     return t.write_new_table(ws, copy, ws.table(DIM).drop("exported_at", "source_file"))
 
 
+class BatchSize(NamedTuple):
+    """Whether a batch fits a broadcast, and the buckets of a keyed table that hold its keys."""
+
+    small: bool
+    buckets: list[int]
+
+
+def stage_history_batches(store: HistoryStore, name: str, reduced: DataFrame) -> dict[int, BatchSize]:
+    """Store every reduced batch once, partitioned by batch, and measure them all in one job."""
+    reduced.write.mode("overwrite").partitionBy("batch_no").format("parquet").saveAsTable(store.ws.qualified(name))
+    stored = store.ws.table(name)
+    sizes = stored.groupBy("batch_no").agg(F.sum(row_bytes(stored.drop("batch_no"))).alias("size"),
+                                           F.collect_set(store.current.bucket()).alias("buckets"))
+    return {int(r["batch_no"]): BatchSize(r["size"] <= BROADCAST_LIMIT, r["buckets"]) for r in sizes.collect()}
+
+
 def stage_batches(ws: Workspace, name: str, reduced: DataFrame, batch_col: str = "batch_no") -> dict[int, bool]:
     """Store every reduced batch once, partitioned by batch, and size each one.
 
@@ -380,11 +378,8 @@ def customer_history_stored(ws: Workspace, src: RetailSources, table: str = "cus
     """Type 2 customer history, applying every batch in order and storing it after each."""
     store = HistoryStore(ws, table)
     store.create(scd.scd2_init(customer_dim(src), instant(FIRST_LOAD)))
-    small = stage_batches(ws, "customer_batches", customer_batches(src))
-    return apply_history_in_order(
-        store, batch_micros(src.customer_updates()), lambda b: staged_batch(ws, "customer_batches", b),
-        "customer_id", CUSTOMER_ATTRS, small,
-    )
+    sizes = stage_history_batches(store, "customer_batches", customer_batches(src))
+    return apply_history_in_order(store, batch_micros(src.customer_updates()), "customer_batches", CUSTOMER_ATTRS, sizes)
 
 
 def scd2_all_batches(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
@@ -474,14 +469,11 @@ def product_history_replay(src: RetailSources) -> DataFrame:
 
 
 def product_history_stored(ws: Workspace, src: RetailSources, table: str = "product_history") -> DataFrame:
-    store = HistoryStore(ws, table)
+    store = HistoryStore(ws, table, "product_id")
     store.create(scd.scd2_init(normalised_products(src).select("product_id", *PRODUCT_ATTRS), instant(FIRST_LOAD)))
-    small = stage_batches(ws, "product_batches", product_batches(src))
-    return apply_history_in_order(
-        store, batch_micros(src.product_updates()),
-        lambda b: staged_batch(ws, "product_batches", b).drop("sent_at"),
-        "product_id", PRODUCT_ATTRS, small, hash_col=None, by_value=True, check=False,
-    )
+    sizes = stage_history_batches(store, "product_batches", product_batches(src))
+    return apply_history_in_order(store, batch_micros(src.product_updates()), "product_batches", PRODUCT_ATTRS, sizes,
+                                  hash_col=None, by_value=True, check=False)
 
 
 def scd2_products_all_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -244,8 +244,8 @@ def test_history_store_reapplied_batch_changes_nothing(spark, folder):
     store.create(scd.scd2_init(scd_jobs.customer_dim(src), instant(FIRST_LOAD)))
     times = scd_jobs.batch_micros(src.customer_updates())
     batch = scd_jobs.customer_batch(src, 1)
-    store.apply(batch, "customer_id", CUSTOMER_ATTRS, scd_jobs.micros_literal(times[1]), 1)
+    store.apply(batch, CUSTOMER_ATTRS, scd_jobs.micros_literal(times[1]), 1)
     once = as_bag(store.table())
-    store.apply(batch, "customer_id", CUSTOMER_ATTRS, scd_jobs.micros_literal(times[1]), 1)
+    store.apply(batch, CUSTOMER_ATTRS, scd_jobs.micros_literal(times[1]), 1)
     assert as_bag(store.table()) == once
     assert store.table().filter("is_current").count() == store.table().select("customer_id").distinct().count()

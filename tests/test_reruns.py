@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from lakesmith.functions.keys import row_hash
+from lakesmith.operators import scd
 from lakesmith.plans import medallion_jobs, scd_jobs, vault_jobs
 from lakesmith.plans.retail import RetailSources
 from lakesmith.session import Workspace
@@ -134,3 +136,26 @@ def test_products_at_an_instant_and_sales_by_city_at_order(spark, sf001):
     cities = scd_jobs.sales_summary_city_at_order(spark, sf001).collect()
     fact = medallion_jobs.fact_sales(spark, sf001).agg(F.sum("quantity")).first()[0]
     assert sum(r.units or 0 for r in cities) == fact and len({r.city for r in cities}) == len(cities)
+
+
+def test_a_batch_writes_only_the_buckets_of_its_keys(spark):
+    # Made-up customers; the batch moves two of them and brings a new one.
+    attrs, folder = ["city"], lambda table: {r[0]: r[1] for r in ws.table(table).select(
+        "key_bucket", F.input_file_name()).distinct().collect()}
+    first = spark.range(4000).select(F.col("id").alias("customer_id"), F.lit("old").alias("city"), row_hash(F.lit("old")).alias("row_hash"))
+    at = lambda month: F.lit(f"2025-{month:02d}-01T00:00:00Z").cast("timestamp")
+    ws = Workspace(spark, prefix="buckets")
+    store = scd_jobs.HistoryStore(ws, "history", "customer_id", buckets=100)
+    store.create(scd.scd2_init(first, at(1)))
+    before = folder("history_current")
+    batch = spark.createDataFrame([(1, "new"), (2, "new"), (9999, "new"), (3, "old")], "customer_id bigint, city string").withColumn(
+        "row_hash", row_hash("city"))
+    expected = bag(scd.scd2(store.table(), batch, "customer_id", attrs, at(2)))
+    store.apply(batch, attrs, at(2), 1)
+    after = folder("history_current")
+    assert len(before) == len(after) == 100 and sum(before[b] != after[b] for b in before) <= 4
+    assert bag(store.table()) == expected
+    assert scd_jobs.HistoryStore(ws, "history", "customer_id").current.buckets == 100
+    # A batch that failed after storing its closed versions and some of the buckets is applied again.
+    store.apply(batch, attrs, at(2), 1)
+    assert bag(store.table()) == expected
