@@ -400,6 +400,19 @@ def customer_history_replay(src: RetailSources) -> DataFrame:
                            "_seq", "_ts", columns=SCD2_COLUMNS)
 
 
+def customers_after_batches(customers: DataFrame, src: RetailSources) -> DataFrame:
+    """A stored type 1 customer dimension after all CRM batches, in one pass.
+
+    Only customers that a batch names are replayed; the others stream past.
+    """
+    batches = customer_batches(src).select("customer_id", *CUSTOMER_ATTRS, "row_hash", F.col("batch_no").alias("_seq"))
+    named = customers.join(batches.select("customer_id").distinct(), "customer_id", "left_semi")
+    states = named.select("customer_id", *CUSTOMER_ATTRS, "row_hash", F.lit(0).alias("_seq")).unionByName(batches)
+    latest = pick_one(scd.change_points(states, ["customer_id"], ["_seq"], ["row_hash"]), ["customer_id"], [("_seq", "desc")])
+    updates = {c: F.col(f"s_{c}") for c in (*CUSTOMER_ATTRS, "row_hash")}
+    return merge_upsert(customers, latest.drop("_seq"), ["customer_id"], updates, unique=True)
+
+
 def scd2_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The full type 2 customer history rebuilt from the snapshot and every batch in one pass.
 
@@ -505,6 +518,14 @@ def sales_at_historical_price(spark: SparkSession, folder: str) -> DataFrame:
                       line_revenue("quantity", "unit_price").cast("decimal(38,2)").alias("revenue"))
 
 
+def products_after_batches(products: DataFrame, src: RetailSources) -> DataFrame:
+    """A stored product dimension, its ids normalised, after an unguarded upsert of all ERP batches, in one pass."""
+    stored = pick_one(products.withColumn("product_id", normalise_key("product_id")), ["product_id"], PRODUCT_ORDER)
+    latest = pick_one(product_batches(src), ["product_id"], [("batch_no", "desc")])
+    return merge_upsert(stored, latest.select("product_id", *PRODUCT_ATTRS), ["product_id"],
+                        {c: F.col(f"s_{c}") for c in PRODUCT_ATTRS}, unique=True)
+
+
 def upsert_products_all_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Unguarded upsert of every product batch in order into the stored dimension."""
     src = RetailSources(spark, folder)

@@ -9,7 +9,7 @@ key's state changed against its latest row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions.keys import hash_diff, hash_key, normalise_key
@@ -19,6 +19,7 @@ from lakesmith.operators import scd
 from lakesmith.operators import vault as v
 from lakesmith.operators.quality import normalised_key_collisions, pick_one
 from lakesmith.plans.retail import CUSTOMER_ATTRS, FEED_LOAD, FIRST_LOAD, PRODUCT_ATTRS, RetailSources, batch_micros, instant
+from lakesmith.plans.satellite_store import AS_OF, SatelliteStore, stated_at
 from lakesmith.plans.scd_jobs import (
     PRODUCT_BATCH_ORDER,
     apply_in_order,
@@ -136,27 +137,9 @@ def append_unknown(ws: Workspace, table: str, rows: DataFrame, hash_col: str, at
     return t.append_evolve(ws, table, rows)
 
 
-def append_changed(ws: Workspace, table: str, rows: DataFrame, hash_col: str, attrs: list[str]) -> DataFrame:
-    """Append the rows whose attributes (NULLs equal) differ from the key's state at their load time; create the table if absent.
-
-    A return to an earlier state is a change.  A load that runs again finds its
-    own rows, also where later ones have been stored since.
-    """
-    if ws.exists(table):
-        by_time = Window.partitionBy(hash_col).orderBy(F.unix_micros(v.LOAD_TS))
-        stored = ws.table(table).select(
-            hash_col, *attrs, F.col(v.LOAD_TS).alias("_from"), F.count(F.lit(1)).over(by_time.rangeBetween(0, 0)).alias("_n"),
-            F.min(v.LOAD_TS).over(by_time.rangeBetween(1, Window.unboundedFollowing)).alias("_until"))
-        now, since = rows[v.LOAD_TS], stored["_from"]
-        # Of several states stored for one instant none is sure to be in force later.
-        in_force = (now == since) | (now > since) & (stored["_until"].isNull() | (now < stored["_until"])) & (stored["_n"] == 1)
-        rows = rows.join(stored, [*(rows[c].eqNullSafe(stored[c]) for c in (hash_col, *attrs)), in_force], "left_anti")
-    return t.append_evolve(ws, table, rows)
-
-
 def store_customer_satellite(ws: Workspace, src: RetailSources) -> DataFrame:
-    """Store the customers' changed states, then add and fill ``hash_diff`` in place."""
-    append_changed(ws, SAT_CUSTOMER, sat_customer_rows(src), CUSTOMER_HK, CUSTOMER_ATTRS)
+    """Store the customers' first states, then add and fill ``hash_diff`` in place."""
+    t.append_table(ws, SAT_CUSTOMER, sat_customer_rows(src))
     return backfill(ws)
 
 
@@ -174,12 +157,12 @@ def backfill_hash_diff(spark: SparkSession, folder: str) -> DataFrame:
     return store_customer_satellite(ws, RetailSources(spark, folder)).select(*SAT_COLUMNS)
 
 
-def customer_sat_batch(reduced: DataFrame, load_ts: Column) -> DataFrame:
-    """A reduced CRM batch (one row per key) as satellite rows with fingerprint."""
+def customer_sat_batch(reduced: DataFrame, load_ts: Column, *more: Column) -> DataFrame:
+    """Reduced CRM batches (one row per key and batch) as satellite rows with fingerprint."""
     return reduced.select(
         hash_key("customer_id").alias(CUSTOMER_HK), hash_diff(*CUSTOMER_ATTRS).alias(v.HASH_DIFF),
         *CUSTOMER_ATTRS, load_ts.cast("timestamp").alias(v.LOAD_TS), F.lit(CRM).alias(v.SOURCE),
-        "customer_id",
+        "customer_id", *more,
     )
 
 
@@ -397,17 +380,86 @@ def data_vault_load(spark: SparkSession, folder: str, ws: Workspace | None = Non
     return t.table_counts(ws, VAULT_KEYS)
 
 
+def snapshot_states(rows: DataFrame, key: str, hash_col: str, attrs: list[str], fingerprint: Column, source: str,
+                    load_ts: Column, order: list) -> DataFrame:
+    """Satellite rows of an export, each with the time at which it was exported."""
+    states = v.satellite(rows, key, hash_col, [*attrs, "exported_at"], source, load_ts, order=order)
+    return states.select(hash_col, fingerprint.alias(v.HASH_DIFF), *attrs, v.LOAD_TS, v.SOURCE, stated_at("exported_at"))
+
+
 def load_vault(ws: Workspace, src: RetailSources) -> None:
-    """Add to the six vault tables of ``ws`` what ``src`` has new, then the first CRM batch."""
+    """Add to the six vault tables of ``ws`` what ``src`` has new, then the first CRM batch.
+
+    Satellites take only states that the source stated after those they have,
+    so the same exports loaded again, at whatever time, add nothing.
+    """
     insert_new(ws, HUB_CUSTOMER, hub_customer_rows(src), CUSTOMER_HK)
     insert_new(ws, HUB_PRODUCT, hub_product_rows(src), PRODUCT_HK)
-    store_customer_satellite(ws, src)
-    append_changed(ws, SAT_PRODUCT, sat_product_rows(src), PRODUCT_HK, PRODUCT_ATTRS)
+    customers, products = SatelliteStore(ws, SAT_CUSTOMER, CUSTOMER_HK), SatelliteStore(ws, SAT_PRODUCT, PRODUCT_HK)
+    states = snapshot_states(src.crm_customers(), "customer_id", CUSTOMER_HK, CUSTOMER_ATTRS, hash_diff(*CUSTOMER_ATTRS),
+                             CRM, src.load_time(), m.CUSTOMER_ORDER)
+    if ws.exists(SAT_CUSTOMER):
+        customers.load(states)
+    else:
+        store_customer_satellite(ws, src)
+        customers.remember(states)
+    products.load(snapshot_states(src.erp_products(), "product_id", PRODUCT_HK, PRODUCT_ATTRS, product_hash_diff(),
+                                  ERP, src.load_time(), m.PRODUCT_ORDER))
     insert_new(ws, LINK_ORDER, link_order_rows(src.web_orders(), src.load_time()), LINK_HK)
     append_unknown(ws, SAT_LINK, sat_link_rows(src), LINK_HK, ["order_date", "quantity"])
-    batch = customer_sat_batch(first_customer_batch(src), F.timestamp_micros(F.lit(src.batch_times()[1])))
-    insert_new(ws, HUB_CUSTOMER, batch.select(CUSTOMER_HK, "customer_id", v.LOAD_TS, v.SOURCE), CUSTOMER_HK)
-    append_changed(ws, SAT_CUSTOMER, batch.select(*SAT_COLUMNS), CUSTOMER_HK, [v.HASH_DIFF])
+    load_customer_batches(ws, src, F.col("batch_no") == 1, src.batch_times())
+
+
+def load_customer_batches(ws: Workspace, src: RetailSources, which: Column, load_times: dict[int, int]) -> None:
+    """Add the keys and changed states of some CRM batches to the vault, all in one pass in batch order."""
+    sent = batch_micros(src.customer_updates())
+    batches = customer_batches(src).filter(which)
+    rows = customer_sat_batch(batches.withColumns({"_loaded": batch_time_column(load_times), "_sent": batch_time_column(sent)}),
+                              F.col("_loaded"), stated_at("_sent", F.col("batch_no")))
+    first_seen = pick_one(rows.select(CUSTOMER_HK, "customer_id", v.LOAD_TS, v.SOURCE, AS_OF), [CUSTOMER_HK], [AS_OF]).drop(AS_OF)
+    insert_new(ws, HUB_CUSTOMER, first_seen, CUSTOMER_HK)
+    SatelliteStore(ws, SAT_CUSTOMER, CUSTOMER_HK).load(rows.drop("customer_id"))
+
+
+def load_product_batches(ws: Workspace, src: RetailSources) -> None:
+    """Add the keys and changed states of all ERP batches to the vault, in one pass in batch order."""
+    updates = src.product_updates().filter(F.col("product_id").isNotNull())
+    at = batch_time_column(batch_micros(updates))
+    keyed = updates.withColumns({PRODUCT_HK: hash_key("product_id"), v.LOAD_TS: at, v.SOURCE: F.lit(ERP)})
+    hub = keyed.groupBy(PRODUCT_HK).agg(F.min("product_id").alias("product_id"), F.min(v.LOAD_TS).alias(v.LOAD_TS), F.min(v.SOURCE).alias(v.SOURCE))
+    insert_new(ws, HUB_PRODUCT, hub, PRODUCT_HK)
+    states = pick_one(keyed, [PRODUCT_HK, "batch_no"], PRODUCT_BATCH_ORDER)
+    SatelliteStore(ws, SAT_PRODUCT, PRODUCT_HK).load(states.select(
+        PRODUCT_HK, product_hash_diff().alias(v.HASH_DIFF), *PRODUCT_ATTRS, v.LOAD_TS, v.SOURCE, stated_at(v.LOAD_TS, F.col("batch_no"))))
+
+
+def deliver_to_vault(ws: Workspace, src: RetailSources, feed_load: Column | None = None) -> DataFrame:
+    """Add the order feed and all later customer and product batches to a stored vault, insert-only.
+
+    Returns for each table its rows, those that this delivery added, and its
+    distinct hash keys.  A delivery that is repeated adds nothing.
+    """
+    feed_load = instant(FEED_LOAD) if feed_load is None else feed_load
+    before = {name: ws.table(name).count() for name in VAULT_KEYS}
+    load_customer_batches(ws, src, F.col("batch_no") > 1, batch_micros(src.customer_updates()))
+    load_product_batches(ws, src)
+    parsed = parse_order_lines(src.order_feed()).filter(F.col("reason").isNull())
+    orders = t.write_new_table(ws, "feed_incoming", parsed.select("order_id", "customer_id", "order_date", "items"))
+    insert_new(ws, LINK_ORDER, link_order_rows(orders, feed_load), LINK_HK)
+    lines = v.link_satellite(order_link_lines(orders), LINK_HK, ["order_date", "quantity"], WEB, feed_load)
+    append_unknown(ws, SAT_LINK, lines, LINK_HK, ["order_date", "quantity"])
+    ws.spark.sql(f"DROP TABLE {ws.qualified('feed_incoming')}")
+    added = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col("table_name")]
+    return t.table_counts(ws, VAULT_KEYS).select("table_name", "row_count", (F.col("row_count") - added).alias("added_rows"), "distinct_keys")
+
+
+def data_vault_next_delivery(spark: SparkSession, folder: str, ws: Workspace | None = None) -> DataFrame:
+    """The vault's tables after its next delivery; a first load fills ``ws`` if it is not given."""
+    src = RetailSources(spark, folder)
+    if ws is None:
+        ws = Workspace(spark, prefix="vault")
+        load_vault(ws, src)
+    return deliver_to_vault(ws, src)
 
 
 def vault_sales_mart(spark: SparkSession, folder: str) -> DataFrame:

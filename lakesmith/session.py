@@ -70,11 +70,13 @@ class Workspace:
         self._versions.add(path)
         return path
 
+    def owns(self, path: str) -> bool:
+        """Whether this workspace object wrote the folder."""
+        return path.removeprefix("file:") in {p.removeprefix("file:") for p in self._versions}
+
     def forget_version(self, path: str) -> None:
         """Remove a version folder that this workspace wrote and no table uses any more."""
-        bare = path.removeprefix("file:")
-        owned = {p.removeprefix("file:") for p in self._versions}
-        if bare not in owned:
+        if not self.owns(path):
             return
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -45,16 +45,18 @@ def insert_by_position(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
 def overwrite_table(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
     """Replace a table's rows with ``df``; safe when ``df`` reads the table itself.
 
-    When the columns are unchanged the new rows are written completely to a
-    fresh folder and the table is then repointed to it (one write and a
-    metadata switch); the previous folder is removed only if this workspace
-    wrote it.  Otherwise the rows are staged in a table first and then copied
-    over the target, which also replaces the schema.
+    When the columns are unchanged and this workspace wrote the table's folder,
+    the new rows go to a fresh folder and the table is repointed to it (one
+    write and a metadata switch), and the former folder is removed.  Otherwise
+    the rows are staged in a table first and then put in place of the target's
+    by ``INSERT OVERWRITE``, so files of an earlier session do not stay behind.
+    Columns that the target lacks are added; if it has others, its schema is
+    replaced.
     """
     if not ws.exists(name):
         return write_new_table(ws, name, df)
-    if _same_columns(ws.table(name), df):
-        old = _location(ws, name)
+    old = _location(ws, name)
+    if _same_columns(ws.table(name), df) and ws.owns(old):
         new = ws.new_version_path(name)
         df.select(*ws.table(name).columns).write.mode("errorifexists").parquet(new)
         ws.spark.sql(f"ALTER TABLE {ws.qualified(name)} SET LOCATION '{new}'")
@@ -63,9 +65,14 @@ def overwrite_table(ws: Workspace, name: str, df: DataFrame) -> DataFrame:
         return ws.table(name)
     staging = name + STAGING_SUFFIX
     df.write.mode("overwrite").format("parquet").saveAsTable(ws.qualified(staging))
-    ws.spark.table(ws.qualified(staging)).write.mode("overwrite").format("parquet").saveAsTable(
-        ws.qualified(name)
-    )
+    staged = ws.table(staging)
+    have, new = dict(ws.table(name).dtypes), dict(staged.dtypes)
+    if have.items() <= new.items():
+        columns = add_columns(ws, name, new).columns
+        staged.select(*columns).write.insertInto(ws.qualified(name), overwrite=True)
+    else:
+        staged.write.mode("overwrite").format("parquet").saveAsTable(ws.qualified(name))
+    ws.spark.catalog.refreshTable(ws.qualified(name))
     ws.spark.sql(f"DROP TABLE IF EXISTS {ws.qualified(staging)}")
     return ws.table(name)
 

@@ -61,6 +61,36 @@ def test_erased_names_leave_no_readable_copy(spark, platform):
     assert seen
 
 
+def test_a_vault_loaded_again_by_the_clock_keeps_its_satellites(spark, sf001, platform):
+    ws, _, _ = platform
+    before = {name: bag(ws.table(name)) for name in vault_jobs.VAULT_KEYS}
+    for _ in range(2):
+        vault_jobs.load_vault(ws, platform_jobs.StoredBronze(spark, sf001, ws))
+    assert {name: bag(ws.table(name)) for name in before} == before
+
+
+def test_a_delivery_in_a_new_session_brings_no_erased_name_back(spark, sf001):
+    ws = Workspace(spark, prefix="platform")
+    platform_jobs.run_platform(ws, sf001)
+    old = {r[0] for name in ("crm_customers", "customer_updates") for r in spark.read.parquet(f"{sf001}/{name}.parquet").filter(
+        F.col("customer_id").isin(ERASED)).select("customer_name").collect()}
+    platform_jobs.erase_names(Workspace(spark.newSession(), name=ws.name), ERASED)
+    session = spark.newSession()
+    later = Workspace(session, name=ws.name)
+    got = bag(platform_jobs.deliver(later, RetailSources(session, sf001)))
+    owners = {r.order_id: r.customer_id for r in later.table("silver_fact_sales").collect()}
+    expected = [(*r[:2], None, *r[3:]) if owners[r[0]] in ERASED else r for r in bag(platform_jobs.medallion_next_delivery(spark, sf001))]
+    assert got == sorted(expected, key=repr) and got != bag(platform_jobs.medallion_next_delivery(spark, sf001))
+    assert bag(platform_jobs.deliver(later, RetailSources(session, sf001))) == got
+
+    subjects = {r[0] for r in spark.createDataFrame([(i,) for i in ERASED], "i bigint").select(hash_key("i")).collect()} | set(ERASED)
+    for folder, _, files in os.walk(ws.location.removeprefix("file:")):
+        for file in (f for f in files if f.endswith(".parquet")):
+            for r in pq.ParquetFile(os.path.join(folder, file)).read().to_pylist():
+                if r.get("customer_id", r.get("customer_hash_key")) in subjects:
+                    assert r.get("customer_name") is None, (folder, old)
+
+
 def test_next_delivery_shows_feed_orders_and_current_dimensions(spark, sf001):
     ws = Workspace(spark, prefix="delivery")
     src = RetailSources(spark, sf001)

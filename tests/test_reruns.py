@@ -100,10 +100,10 @@ def test_a_return_to_an_earlier_state_is_stored_and_a_rerun_is_not(spark, sf001)
     class Delivery(RetailSources):
         def erp_products(self):
             products = super().erp_products()
-            return products.withColumn("price", F.lit(self.price).cast(products.schema["price"].dataType))
+            return products.withColumns({"price": F.lit(self.price).cast(products.schema["price"].dataType), "exported_at": self.load_time()})
 
         def crm_customers(self):
-            return super().crm_customers().withColumn("city", F.lit(f"city {self.price}"))
+            return super().crm_customers().withColumns({"city": F.lit(f"city {self.price}"), "exported_at": self.load_time()})
 
         def load_time(self):
             return F.lit(self.at).cast("timestamp")
@@ -159,3 +159,19 @@ def test_a_batch_writes_only_the_buckets_of_its_keys(spark):
     # A batch that failed after storing its closed versions and some of the buckets is applied again.
     store.apply(batch, attrs, at(2), 1)
     assert bag(store.table()) == expected
+
+
+def test_the_next_vault_delivery_equals_the_batch_by_batch_loads(spark, sf001):
+    ws = Workspace(spark, prefix="vault")
+    first = {r.table_name: r.row_count for r in vault_jobs.data_vault_load(spark, sf001, ws).collect()}
+    after = {r.table_name: r for r in vault_jobs.data_vault_next_delivery(spark, sf001, ws).collect()}
+    assert all(r.row_count == first[name] + r.added_rows and r.added_rows > 0 for name, r in after.items())
+    same = {"hub_customer": vault_jobs.hub_incremental_load, "sat_customer_details": vault_jobs.satellite_all_batches,
+            "sat_product_details": vault_jobs.product_satellite_all_batches, "link_order": vault_jobs.link_incremental_load,
+            "sat_link_order_details": vault_jobs.link_satellite_incremental_load}
+    for name, job in same.items():
+        expected = job(spark, sf001)
+        assert bag(ws.table(name).select(*expected.columns)) == bag(expected), name
+    # The same delivery sent again, at a later time, holds older states and adds nothing.
+    again = vault_jobs.deliver_to_vault(ws, RetailSources(spark, sf001), F.current_timestamp()).collect()
+    assert {r.table_name: (r.row_count, r.added_rows) for r in again} == {name: (r.row_count, 0) for name, r in after.items()}
