@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesmith.functions.keys import normalise_key, row_hash
+from lakesmith.operators import carry_forward, scd, serving
 from lakesmith.operators import medallion as m
-from lakesmith.operators import scd, serving
 from lakesmith.operators.merge import merge_upsert
 from lakesmith.operators.quality import BROADCAST_LIMIT, pick_one, row_bytes
 from lakesmith.plans.retail import (
@@ -518,6 +518,26 @@ def sales_at_historical_price(spark: SparkSession, folder: str) -> DataFrame:
                       line_revenue("quantity", "unit_price").cast("decimal(38,2)").alias("revenue"))
 
 
+def supplier_price_gaps(spark: SparkSession, folder: str, busy_rows: int = carry_forward.BUSY_ROWS) -> DataFrame:
+    """Products sold at a time for which the ERP has no price, with what was sold then.
+
+    Best-selling products are found in the raw orders, before cleaning, and cut
+    into slices of time.
+    """
+    src = RetailSources(spark, folder)
+    orders = m.parse_orders(src.web_orders())
+    lines = m.order_lines(m.clean_orders(orders)).filter(F.col("product_id").isNotNull())
+    busy = carry_forward.busy_keys(orders.select("order_date", F.explode("items.product_id").alias("product_id")),
+                                   "product_id", "order_date", busy_rows)
+    priced = carry_forward.join_as_of(lines, product_history_replay(src), "product_id", "order_date",
+                                      [("price", "unit_price"), (scd.START, "version_start")], busy)
+    undated, unknown = F.col("order_date").isNull(), F.col("version_start").isNull()
+    return priced.filter(F.col("unit_price").isNull()).groupBy("product_id").agg(
+        F.count_if(undated).alias("undated_lines"), F.count_if(~undated & unknown).alias("unknown_lines"),
+        F.count_if(~undated & ~unknown).alias("unpriced_lines"), F.sum("quantity").alias("units"),
+        F.min("order_date").alias("first_gap"), F.max("order_date").alias("last_gap"))
+
+
 def products_after_batches(products: DataFrame, src: RetailSources) -> DataFrame:
     """A stored product dimension, its ids normalised, after an unguarded upsert of all ERP batches, in one pass."""
     stored = pick_one(products.withColumn("product_id", normalise_key("product_id")), ["product_id"], PRODUCT_ORDER)
