@@ -29,8 +29,12 @@ WIDTHS = (1, 2, 3)
 FILTERS = 4
 EPOCHS = 4
 BATCH = 64
-#: A language gets a threshold of its own from this many toxic documents on.
-LEAST_TOXIC = 15
+#: Parts that the labelled documents are dealt into to find thresholds; each is judged by a model of the others.
+FOLDS = 3
+#: What a text of another language counts towards a threshold.
+OTHER_LANGUAGES = 0.05
+#: A threshold above every logit.
+UNREACHED = 100.0
 
 #: Frequent function words by language.
 FUNCTION_WORDS = {
@@ -111,8 +115,9 @@ class ToxicityModel:
         out = np.full(len(features.n_words), self.offset, np.float64)
         some = np.flatnonzero(features.n_words)
         if len(some):
-            # From one text's first word to the next one's; the zero words between pool as silence does.
-            pooled = [np.maximum.reduceat(r, features.starts[some], axis=0) for r in self._responses(features.rows)]
+            # From a text's first word to its last; a filter that starts behind it would reach into the next text.
+            bounds = np.stack([features.starts[some], features.starts[some] + features.n_words[some]], axis=1).ravel()
+            pooled = [np.maximum.reduceat(r, bounds, axis=0)[::2] for r in self._responses(features.rows)]
             out[some] += np.maximum(np.concatenate(pooled, axis=1), 0) @ self.output
         return out
 
@@ -123,14 +128,30 @@ class ToxicityModel:
         return {"score": score, "predicted": (score >= 0.5).astype(np.int32)}
 
     def fit(self, texts: pa.Array, toxic: np.ndarray, seed: int = 1) -> ToxicityModel:
-        """Train on four fifths of the texts and set thresholds on the rest."""
-        random = np.random.default_rng(seed)
+        """Train on all texts and set each language's threshold on logits of models that had not seen the text.
+
+        Texts of other languages count a little towards a threshold, so one with
+        few toxic texts is not left to chance.  Without any toxic text, nothing
+        is toxic.
+        """
         step = 500
         parts = [Features(texts.slice(i, step)) for i in range(0, len(texts), step)]
         docs = [p.rows[s:s + n + max(WIDTHS) - 1] for p in parts for s, n in zip(p.starts, p.n_words, strict=True)]
-        aside = np.arange(len(docs)) % 5 == 4
-        self._start_from_odds([d for d, x in zip(docs, aside, strict=True) if not x], toxic[~aside])
-        usable = np.array([len(d) >= max(WIDTHS) for d in docs], bool) & ~aside
+        language = np.concatenate([np.zeros(0, int), *(p.language for p in parts)])
+        fold, unseen = np.arange(len(docs)) % FOLDS, np.zeros(len(docs))
+        for k in range(FOLDS if toxic.any() else 0):
+            others = ToxicityModel(seed)._train(docs, toxic, fold != k, seed)
+            unseen[fold == k] = np.concatenate([others.logits(p) for p in parts])[fold == k]
+        self._train(docs, toxic, np.ones(len(docs), bool), seed)
+        for i in range(len(self.thresholds)):
+            self.thresholds[i] = _best_threshold(unseen, toxic, np.where(language == i, 1.0, OTHER_LANGUAGES))
+        return self
+
+    def _train(self, docs: list[np.ndarray], toxic: np.ndarray, chosen: np.ndarray, seed: int) -> ToxicityModel:
+        """Learn the weights from the chosen documents."""
+        random = np.random.default_rng(seed)
+        self._start_from_odds([d for d, x in zip(docs, chosen, strict=True) if x], toxic[chosen])
+        usable = np.array([len(d) >= max(WIDTHS) for d in docs], bool) & chosen
         positive, negative = np.flatnonzero(usable & (toxic == 1)), np.flatnonzero(usable & (toxic == 0))
         state: dict[str, np.ndarray] = {}
         for _ in range(EPOCHS if len(positive) and len(negative) else 0):
@@ -139,13 +160,6 @@ class ToxicityModel:
             for at in range(0, len(epoch), BATCH):
                 batch = epoch[at:at + BATCH]
                 self._learn([docs[i] for i in batch], toxic[batch], state)
-        logits = np.concatenate([self.logits(p) for p in parts]) if parts else np.zeros(0)
-        language = np.concatenate([p.language for p in parts]) if parts else np.zeros(0, int)
-        self.thresholds[:] = _best_threshold(logits[aside], toxic[aside])
-        for i in range(len(FUNCTION_WORDS)):
-            own = aside & (language == i)
-            if toxic[own].sum() >= LEAST_TOXIC:
-                self.thresholds[i] = _best_threshold(logits[own], toxic[own])
         return self
 
     def _start_from_odds(self, docs: list[np.ndarray], toxic: np.ndarray) -> None:
@@ -203,17 +217,17 @@ class ToxicityModel:
         self.embeddings[-1] = 0
 
 
-def _best_threshold(logits: np.ndarray, toxic: np.ndarray) -> float:
-    """The logit that parts toxic from clean texts with the highest F1, halfway between its neighbours."""
+def _best_threshold(logits: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> float:
+    """The logit that parts toxic from clean texts best: the middle of the range where the weighted F1 is nearly highest."""
     if not toxic.any():
-        return float(logits.max()) + 1 if len(logits) else 0.0
+        return UNREACHED
     order = np.argsort(-logits, kind="stable")
-    hits = np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())
+    hits = np.cumsum((weight * toxic)[order])
+    f1 = 2 * hits / (np.cumsum(weight[order]) + hits[-1])
     f1[:-1][logits[order][:-1] == logits[order][1:]] = 0
-    best = int(f1.argmax())
-    following = logits[order[best + 1]] if best + 1 < len(order) else logits[order[best]] - 1
-    return float(logits[order[best]] + following) / 2
+    good = np.flatnonzero(f1 >= 0.99 * f1.max())
+    following = logits[order[good[-1] + 1]] if good[-1] + 1 < len(order) else logits[order[good[-1]]] - 1
+    return float(logits[order[good[0]]] + following) / 2
 
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:

@@ -161,3 +161,33 @@ def test_a_sample_holds_the_lowest_hashes_of_a_table(spark):
     assert len(every) == 20_000
     assert sorted(first_by_hash(ids, "doc_id", 500).collect(), key=lambda r: r["_order"]) == every[:500]
     assert first_by_hash(ids.limit(0), "doc_id", 5).count() == 0
+
+
+def test_toxicity_logits_equal_a_plain_convolution():
+    texts = pa.array(["one two three four five", "", "word", "Ünder the bridge, the end"])
+    model = toxicity.ToxicityModel(3)
+    model.embeddings[:-1] += np.random.default_rng(1).normal(0, 1, model.embeddings[:-1].shape).astype(np.float32)
+    features = toxicity.Features(texts)
+    for i, logit in enumerate(model.logits(features)):
+        n, first = features.n_words[i], features.starts[i]
+        vectors = [sum(model.embeddings[row].astype(float) for row in rows) for rows in features.rows[first:first + n]]
+        vectors += [np.zeros(toxicity.DIMENSIONS)] * (max(toxicity.WIDTHS) - 1)
+        pooled = [max([0.0, *(sum(vectors[at + k] @ weights[k][:, f] for k in range(len(weights))) + bias[f] for at in range(n))])
+                  for weights, bias in zip(model.filters, model.biases, strict=True) for f in range(toxicity.FILTERS)]
+        assert abs(logit - (model.offset + np.array(pooled) @ model.output * (n > 0))) < 1e-3
+
+
+def test_every_language_has_its_own_toxicity_threshold():
+    # Made-up texts; an insult is milder in one language than in the other.
+    r, texts, toxic = np.random.default_rng(2), [], []
+    for i in range(1200):
+        function_words = list(toxicity.FUNCTION_WORDS.values())[i % 4].split()
+        insult = ["blargo", "snurf"][: r.integers(1, 3)] if i % 7 == 0 else ["snurf"] * int(i % 40 == 1)
+        texts.append(" ".join([*r.choice(function_words, 6), *prose(i, 5), *insult]))
+        toxic.append(int(i % 7 == 0))
+    model = toxicity.ToxicityModel().fit(pa.array(texts), np.array(toxic))
+    assert len(set(model.thresholds[:4].tolist())) == 4
+    found = model.score(pa.array(texts))["predicted"]
+    assert (found == np.array(toxic)).mean() > 0.97
+    nothing = toxicity.ToxicityModel().fit(pa.array([], pa.string()), np.zeros(0, np.int64))
+    assert nothing.score(pa.array(["", "plain words"]))["predicted"].tolist() == [0, 0]
