@@ -34,7 +34,7 @@ from lakesmith.plans.retail import (
 )
 from lakesmith.session import Workspace
 from lakesmith.sources import tables as t
-from lakesmith.sources.keyed import KeyedTable
+from lakesmith.sources.keyed import KeyedTable, drop_partitions
 
 DIM = "silver_dim_customers"
 SCD2_COLUMNS = [*DIM_CUSTOMER_COLUMNS, scd.IS_CURRENT, scd.START, scd.END]
@@ -150,13 +150,35 @@ class HistoryStore:
         buckets = self.current.buckets_of(batch) if buckets is None else buckets
         current = self.current.read(buckets).withColumn(scd.IS_CURRENT, F.lit(True)).select(*self.columns)
         step = scd.scd2_step(current, batch, self.current.key, attrs, load_ts, hash_col, by_value, small, unique)
-        closed = self.ws.qualified(self.closed)
-        if self.ws.spark.sql(f"SHOW PARTITIONS {closed} PARTITION (closed_in={batch_no})").isEmpty():
-            rows = step.filter(~F.col(scd.IS_CURRENT)).drop(scd.IS_CURRENT).withColumn("closed_in", F.lit(batch_no))
-            rows.write.insertInto(closed, overwrite=True)
+        self.add_closed(step.filter(~F.col(scd.IS_CURRENT)), batch_no)
         self.current.replace(step.filter(scd.IS_CURRENT))
         self.current.set_property("applied_batch", batch_no)
 
+    def add_closed(self, versions: DataFrame, closed_in: int) -> None:
+        """Store the versions that a load closes, unless an earlier try has done so."""
+        closed = self.ws.qualified(self.closed)
+        if self.ws.spark.sql(f"SHOW PARTITIONS {closed} PARTITION (closed_in={closed_in})").isEmpty():
+            columns = [c for c in self.columns if c != scd.IS_CURRENT]
+            versions.select(*columns, F.lit(closed_in).alias("closed_in")).write.insertInto(closed, overwrite=True)
+
+    def restate(self, keys: DataFrame, versions: DataFrame, times: dict[int, int]) -> None:
+        """Put stored ``versions`` in place of all those of ``keys``; ``times`` tells which batch closed a version.
+
+        Only partitions that hold a closed version of these keys, before or after, and the keys' buckets are replaced.
+        """
+        key, closed = self.current.key, self.ws.table(self.closed)
+        numbers = F.create_map(*[F.lit(x) for n, us in times.items() for x in (us, n)])
+        ended = versions.filter(~F.col(scd.IS_CURRENT)).withColumn("closed_in", numbers[F.unix_micros(scd.END)]).select(*closed.columns)
+        touched = closed.join(keys, key, "left_semi").select("closed_in").union(ended.select("closed_in")).distinct()
+        touched = [r[0] for r in touched.collect()]
+        rows = closed.filter(F.col("closed_in").isin(touched)).join(keys, key, "left_anti").unionByName(ended)
+        left = {r[0] for r in rows.select("closed_in").distinct().collect()}
+        rows.repartition("closed_in").write.insertInto(self.ws.qualified(self.closed), overwrite=True)
+        drop_partitions(self.ws, self.closed, "closed_in", set(touched) - left)
+        buckets = self.current.buckets_of(keys)
+        others = self.current.read(buckets).join(keys, key, "left_anti")
+        self.current.replace(others.unionByName(versions.filter(scd.IS_CURRENT).drop(scd.IS_CURRENT)), buckets)
+
     def table(self) -> DataFrame:
         return self.ws.table(self.name)
 
