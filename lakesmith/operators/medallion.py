@@ -8,6 +8,8 @@ joins the fact to its dimensions and masks personal data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,14 +77,15 @@ def clean_orders_by_id(orders: DataFrame) -> DataFrame:
     ).select(*ORDER_COLUMNS)
 
 
-def order_lines(clean: DataFrame) -> DataFrame:
+def order_lines(clean: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of ``items`` with key ``<order_id>-<product_id>``.
 
     NULL or empty ``items`` give no rows.  A product named twice in one order
-    gives two lines with the same key.
+    gives two lines with the same key.  Lines also carry the order's columns
+    named in ``keep``.
     """
     return (
-        clean.select("order_id", "customer_id", "order_date", F.explode("items").alias("item"))
+        clean.select("order_id", "customer_id", "order_date", *keep, F.explode("items").alias("item"))
         .select(
             composite_key("order_id", "item.product_id").alias("order_item_pk"),
             "order_id",
@@ -90,6 +93,7 @@ def order_lines(clean: DataFrame) -> DataFrame:
             "order_date",
             F.col("item.product_id").alias("product_id"),
             F.col("item.quantity").alias("quantity"),
+            *keep,
         )
     )
 

@@ -92,6 +92,26 @@ WHERE product_id IS NULL
    OR product_id NOT IN (SELECT product_id FROM erp_products WHERE product_id IS NOT NULL)
 """
 
+def _arrivals(key: str, *sources: tuple[str, str]) -> str:
+    rows = " UNION ALL ".join(f"SELECT {key} AS k, {at} AS arrived_at FROM {table}" for table, at in sources)
+    return f"SELECT k, min(arrived_at) AS arrived_at FROM ({rows}) GROUP BY k"
+
+
+LATE_ARRIVING_SALES_SQL = f"""
+SELECT CASE WHEN item.product_id IS NULL THEN CAST(order_id AS VARCHAR)
+            ELSE CAST(order_id AS VARCHAR) || '-' || item.product_id END AS order_item_pk,
+       order_id, order_date, customer_id, item.product_id AS product_id, item.quantity AS quantity,
+       CASE WHEN p.k IS NOT NULL AND c.k IS NOT NULL
+            THEN greatest(received_at, p.arrived_at, c.arrived_at) END AS ready_at,
+       CASE WHEN p.k IS NULL AND c.k IS NULL THEN 'both' WHEN p.k IS NULL THEN 'product'
+            WHEN c.k IS NULL THEN 'customer' END AS waits_for
+FROM (SELECT *, unnest(items) AS item FROM ({CLEAN_ORDERS_SQL})) o
+LEFT JOIN ({_arrivals(_u('product_id'), ('erp_products', 'exported_at'), ('product_updates', 'sent_at'))}) p
+  ON p.k = {_u('item.product_id')}
+LEFT JOIN ({_arrivals('customer_id', ('crm_customers', 'exported_at'), ('customer_updates', 'sent_at'))}) c
+  ON c.k = o.customer_id
+"""
+
 SERVED = f"""
 SELECT f.*, c.customer_name, c.city, p.product_name, p.category, p.price
 FROM ({FACT_SALES_SQL}) f
@@ -476,6 +496,7 @@ def load_all() -> dict[str, str]:
         "clean_orders_by_id": CLEAN_ORDERS_BY_ID_SQL,
         "order_lines": ORDER_LINES_SQL,
         "fact_sales": FACT_SALES_SQL,
+        "late_arriving_sales": LATE_ARRIVING_SALES_SQL,
         "orphan_order_lines": ORPHAN_ORDER_LINES_SQL,
         "sales_performance": SALES_PERFORMANCE_SQL,
         "serving_view_by_role": SERVING_VIEW_BY_ROLE_SQL,
