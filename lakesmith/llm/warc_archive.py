@@ -13,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakesmith.llm.storage import stored
 from lakesmith.session import storage_root
 
 NO_CAPTURE_TIME = "1970-01-01T00:00:00Z"
@@ -81,12 +82,24 @@ def _verified_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/payloads").withColumn("payload", F.when(intact, F.col("payload")).otherwise(damaged))
 
 
+def _is_response() -> Column:
+    return F.col("header").startswith(f"WARC/1.1{_END}WARC-Type: response")
+
+
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every response as archived, rebuilt from its ``header`` and its verified ``payload``."""
+    headers = spark.read.parquet(f"{folder}/headers").filter(_is_response())
+    return headers.join(_verified_payloads(spark, folder), "digest").select("header", "payload")
+
+
+def read_revisits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every revisit as archived: a ``header`` alone."""
+    return spark.read.parquet(f"{folder}/headers").filter(~_is_response()).select("header")
+
+
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record as archived: its ``header``, and its ``payload`` where it is a response."""
-    headers = spark.read.parquet(f"{folder}/headers")
-    responses = F.col("header").startswith(f"WARC/1.1{_END}WARC-Type: response")
-    rebuilt = headers.filter(responses).join(_verified_payloads(spark, folder), "digest").select("header", "payload")
-    return rebuilt.unionByName(headers.filter(~responses).select("header", F.lit("").alias("payload")))
+    return read_responses(spark, folder).unionByName(read_revisits(spark, folder).withColumn("payload", F.lit("")))
 
 
 def export_warc(spark: SparkSession, folder: str, target: str) -> None:
@@ -96,21 +109,30 @@ def export_warc(spark: SparkSession, folder: str, target: str) -> None:
 
 
 def record_index(spark: SparkSession, folder: str) -> DataFrame:
-    """What the archive holds for each page, read from the headers and the stored payloads.
+    """What the archive holds for each page, read from its rebuilt records.
 
-    The payload's size and digest are those of its bytes, computed once for
-    each distinct payload; a header that states another digest is an error.
+    A response's size and digest are those of its payload's bytes, and a
+    header that states another digest is an error.  A revisit has those of the
+    response that it refers to, without which it is an error.
     """
-    facts = _verified_payloads(spark, folder).select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("sha1"))
     field = lambda pattern: F.regexp_extract("header", pattern, 1)
-    agreed = field(r"\r\nWARC-Payload-Digest: sha1:(\w+)\r\n") == F.col("sha1")
-    return spark.read.parquet(f"{folder}/headers").join(facts, "digest").select(
-        field(rf"\r\nWARC-Record-ID: <{_RECORD_ID}(-?\d+)>").cast("long").alias("page_id"), "payload_bytes",
-        F.when(agreed, F.col("sha1")).otherwise(F.raise_error(F.lit("a header states another digest than its payload's"))
-                                                ).alias("payload_digest"),
-        field(r"^WARC/1.1\r\nWARC-Type: (\w+)").alias("record_type"),
-        F.expr(rf"try_cast(regexp_extract(header, '\\r\\nWARC-Refers-To: <{_RECORD_ID}(-?\\d+)>', 1) as long)").alias("refers_to"))
+    page = field(rf"\r\nWARC-Record-ID: <{_RECORD_ID}(-?\d+)>").cast("long").alias("page_id")
+    stated = field(r"\r\nWARC-Payload-Digest: sha1:(\w+)\r\n")
+    kind = field(r"^WARC/1.1\r\nWARC-Type: (\w+)").alias("record_type")
+    fail = lambda message: F.raise_error(F.lit(message))
+
+    sha1 = base32_sha1(F.col("payload"))
+    responses = stored(read_responses(spark, folder).select(
+        page, F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.when(stated == sha1, sha1).otherwise(fail("a header states another digest than its payload's")).alias("payload_digest"),
+        kind), "responses")
+    # A page archived twice may have two responses, with equal payloads or not.
+    originals = responses.select(F.col("page_id").alias("refers_to"), "payload_digest", "payload_bytes").distinct()
+    refers_to = field(rf"\r\nWARC-Refers-To: <{_RECORD_ID}(-?\d+)>").cast("long").alias("refers_to")
+    revisits = (read_revisits(spark, folder).select(page, stated.alias("payload_digest"), kind, refers_to)
+                .join(originals, ["refers_to", "payload_digest"], "left"))
+    size = F.coalesce("payload_bytes", fail("a revisit refers to no archived response").cast("long"))
+    return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits.withColumn("payload_bytes", size))
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

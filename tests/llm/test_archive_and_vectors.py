@@ -15,7 +15,8 @@ from lakesmith.llm import neighbours, warc_archive
 
 def test_archive_rebuilds_every_page(spark):
     pages = [(1, "http://a/1", "<p>é</p>"), (2, None, None), (3, "http://a/\r\n3", "<p>é</p>"), (4, "http://a/4", ""),
-             (5, "http://a/5", "x" * 100_000), (6, "http://a/6", "<p>é</p>"), (6, "http://a/6", "<p>é</p>")]
+             (5, "http://a/5", "x" * 100_000), (6, "http://a/6", "<p>é</p>"), (6, "http://a/6", "<p>é</p>"),
+             (1, "http://a/1", "<p>é</p>"), (5, "http://a/5", "y"), (7, None, "y")]  # repeated ids, with equal and other pages
     folder = tempfile.mkdtemp(prefix="archive-")
     warc_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), folder + "/a")
     first: dict[str, int] = {}
@@ -25,8 +26,7 @@ def test_archive_rebuilds_every_page(spark):
         to = first.setdefault(html or "", page)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         expected.append((page, len(payload), digest, "response" if to == page else "revisit", None if to == page else to))
-    key = lambda row: (row[0], row[3])
-    assert sorted(map(tuple, warc_archive.record_index(spark, folder + "/a").collect()), key=key) == sorted(expected, key=key)
+    assert sorted(map(tuple, warc_archive.record_index(spark, folder + "/a").collect()), key=repr) == sorted(expected, key=repr)
 
     warc_archive.export_warc(spark, folder + "/a", folder + "/warc")
     raw = b"".join(gzip.open(os.path.join(folder, "warc", f)).read() for f in os.listdir(folder + "/warc") if f.endswith(".gz"))
