@@ -160,6 +160,26 @@ FROM ({SERVED})
 GROUP BY city
 """
 
+# Every month's totals counted anew from all that had arrived by then.
+CITY_SALES_BY_MONTH_END_SQL = f"""
+WITH cutoffs AS (SELECT unnest(generate_series(TIMESTAMPTZ '2025-02-01 00:00:00+00', TIMESTAMPTZ '2027-01-01 00:00:00+00',
+                                               INTERVAL 1 MONTH)) AS cutoff),
+states AS (
+  SELECT customer_id, city, customer_name, NULL AS sent_at FROM ({DIM_CUSTOMERS_SQL})
+  UNION ALL SELECT customer_id, city, customer_name, sent_at FROM customer_updates WHERE customer_id IS NOT NULL),
+homes AS (
+  SELECT cutoff, customer_id, city FROM cutoffs JOIN states ON sent_at IS NULL OR sent_at < cutoff
+  QUALIFY row_number() OVER (PARTITION BY cutoff, customer_id
+    ORDER BY sent_at DESC NULLS LAST, customer_name DESC NULLS LAST, city DESC NULLS LAST) = 1),
+order_items AS (SELECT order_id, customer_id, received_at, unnest(items) AS item FROM ({CLEAN_ORDERS_SQL}))
+SELECT cutoff, city, count(*) AS lines, count(DISTINCT customer_id) AS customers, count(DISTINCT order_id) AS orders,
+       CAST(sum(item.quantity) AS BIGINT) AS units,
+       CAST(sum(item.quantity * CAST(price AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS revenue
+FROM order_items JOIN ({DIM_PRODUCTS_SQL}) p ON p.product_id = item.product_id JOIN homes USING (customer_id)
+WHERE received_at < cutoff
+GROUP BY cutoff, city
+"""
+
 DISTINCT_ORDER_ROWS_SQL = "SELECT DISTINCT * FROM web_orders"
 
 DUPLICATE_CUSTOMER_IDS_SQL = """
