@@ -15,6 +15,7 @@ from lakesmith.functions.values import parse_order_time
 from lakesmith.operators import medallion as m
 from lakesmith.operators import quality as q
 from lakesmith.operators import serving as s
+from lakesmith.operators.baskets import companions
 from lakesmith.plans.retail import RetailSources
 from lakesmith.session import Workspace
 from lakesmith.sources import files
@@ -200,6 +201,11 @@ def sales_summary_city(spark: SparkSession, folder: str) -> DataFrame:
     return s.summary_by_city(s.served_lines(*_star(RetailSources(spark, folder))))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products that most often share an order with each product of the sales fact."""
+    return companions(build_fact(RetailSources(spark, folder)))
+
+
 def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where every raw order line ends up: served, or the first reason why it drops out before Gold."""
     src = RetailSources(spark, folder)

@@ -160,6 +160,16 @@ FROM ({SERVED})
 GROUP BY city
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH baskets AS (SELECT DISTINCT order_id, product_id FROM ({FACT_SALES_SQL})),
+totals AS (SELECT product_id, count(*) AS product_orders FROM baskets GROUP BY product_id)
+SELECT a.product_id, CAST(row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id) AS INTEGER) AS companion_rank,
+       b.product_id AS companion_id, count(*) AS orders_together, any_value(product_orders) AS product_orders
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+JOIN totals t ON t.product_id = a.product_id
+GROUP BY a.product_id, b.product_id QUALIFY companion_rank <= 5
+"""
+
 # Every month's totals counted anew from all that had arrived by then.
 CITY_SALES_BY_MONTH_END_SQL = f"""
 WITH cutoffs AS (SELECT unnest(generate_series(TIMESTAMPTZ '2025-02-01 00:00:00+00', TIMESTAMPTZ '2027-01-01 00:00:00+00',
@@ -523,6 +533,8 @@ def load_all() -> dict[str, str]:
         "masked_customer_directory": MASKED_CUSTOMER_DIRECTORY_SQL,
         "sales_summary_category_month": SALES_SUMMARY_CATEGORY_MONTH_SQL,
         "sales_summary_city": SALES_SUMMARY_CITY_SQL,
+        "city_sales_by_month_end": CITY_SALES_BY_MONTH_END_SQL,
+        "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
         "sales_reconciliation": SALES_RECONCILIATION_SQL,
         "distinct_order_rows": DISTINCT_ORDER_ROWS_SQL,
         "duplicate_customer_ids": DUPLICATE_CUSTOMER_IDS_SQL,

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from lakesmith.plans import bronze_jobs, medallion_jobs, scd_jobs, vault_jobs
+from lakesmith.plans import access_report, bronze_jobs, medallion_jobs, scd_jobs, vault_jobs
 from lakesmith.plans.retail import RetailSources
 from tests import brute
 from tests.compare import normalise
@@ -249,3 +249,19 @@ def test_history_store_reapplied_batch_changes_nothing(spark, folder):
     store.apply(batch, CUSTOMER_ATTRS, scd_jobs.micros_literal(times[1]), 1)
     assert as_bag(store.table()) == once
     assert store.table().filter("is_current").count() == store.table().select("customer_id").distinct().count()
+
+
+def test_customer_access_report(spark, folder):
+    wanted = {100007, 100011, 100042, -1}  # no customer has the last one
+    orders = [(r["customer_id"], brute.order_time(r["order_date"]), r["order_id"], r["items"]) for r in brute.rows(folder, "web_orders")]
+    orders += [(cid, at, oid, items) for _, _, oid, cid, at, items in brute.feed_orders(folder)]
+    expected = Counter()
+    for kind, table, at in (("profile", "crm_customers", "exported_at"), ("change", "customer_updates", "sent_at")):
+        for r in brute.rows(folder, table):
+            expected[normalise((r["customer_id"], kind, r[at], r["customer_name"], r["city"], None, None, None))] += 1
+    for cid, at, oid, items in orders:
+        for item in items or [None]:
+            product, quantity = (None, None) if item is None else item.values() if isinstance(item, dict) else item
+            expected[normalise((cid, "order", at, None, None, oid, product, quantity))] += 1
+    got = access_report.customer_access_report(spark, folder, sorted(wanted))
+    assert as_bag(got) == bag((*k, n) for k, n in expected.items() if k[0] in wanted)

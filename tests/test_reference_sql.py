@@ -9,7 +9,7 @@ import pytest
 from lakesmith.plans import reference_sql
 from tests.compare import assert_same
 
-MODULES = ["medallion_jobs", "bronze_jobs", "scd_jobs", "vault_jobs", "waiting_sales"]
+MODULES = ["medallion_jobs", "bronze_jobs", "scd_jobs", "vault_jobs", "waiting_sales", "city_totals"]
 
 
 def _job(name: str):
@@ -26,7 +26,7 @@ def test_matches_reference_sql(spark, sf01, name):
 
 
 @pytest.mark.parametrize("name", ["dim_customers", "clean_orders", "clean_orders_by_id", "fact_sales",
-                                  "sales_summary_city", "sales_reconciliation", "late_arriving_sales", "vault_orphan_links", "scd2_customers", "scd3_customers",
+                                  "sales_summary_city", "sales_reconciliation", "products_bought_together", "late_arriving_sales", "vault_orphan_links", "scd2_customers", "scd3_customers",
                                   "scd2_all_batches", "link_order", "bronze_quality_profile",
                                   "enforce_order_schema", "export_customers_csv", "export_orders_json"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
