@@ -92,8 +92,9 @@ class ChunkTokenizer(dict):
             self.clear()
 
 
-def tokenized_pieces(documents: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Each document's pieces of at most ``sequence_tokens`` ids, its end mark included."""
+def tokenized_pieces(documents: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS,
+                     with_ids: bool = False) -> DataFrame:
+    """Each document's pieces of at most ``sequence_tokens`` ids, its end mark included; the ids themselves if asked for."""
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,19 +102,26 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, sequence_tokens:
         for batch in batches:
             for part in text_slices(batch):
                 tokenizer.tidy()
-                out = []
+                out, all_ids = [], []
                 for i, text in enumerate(pc.fill_null(part.column("text"), "")):
                     ids = tokenizer.encode(text.as_py()) + end
+                    if with_ids:
+                        all_ids.append(ids)
                     for piece, at in enumerate(range(0, len(ids), 4 * sequence_tokens)):
                         cut = ids[at:at + 4 * sequence_tokens]
                         out.append((i, piece, at // 4, len(cut) // 4, zlib.crc32(cut)))
                 row, piece, start, length, crc = np.array(out, np.int64).reshape(-1, 5).T
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start),
-                     pa.array(length), pa.array(crc)], names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                columns = [part.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(crc)]
+                names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+                if with_ids:
+                    ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(all_ids), "<i4"))))
+                    names.append("ids")
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(run, f"doc_id {kind}, {PIECES}")
+    return documents.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
+        run, f"doc_id {kind}, {PIECES}" + (", ids array<int>" if with_ids else ""))
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -174,7 +182,8 @@ def _pack_groups(pieces: DataFrame, groups: int, round_no: int, capacity: int) -
             .groupBy("_group").applyInPandas(pack, f"{schema}, sequence_id long, offset long, _gap long"))
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_file: str, sequence_tokens: int = SEQUENCE_TOKENS,
+                   with_ids: bool = False) -> DataFrame:
     """Place every document in sequences of at most ``sequence_tokens`` tokens.
 
     One row for each piece: where it starts in its document (``start``), its
@@ -182,14 +191,21 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, sequence_tokens: i
     there (``offset``, without gaps from 0).  Only documents longer than a
     sequence are cut.  A null or empty text is its end mark alone.  Repeated
     rows are packed as often as they occur; an empty table gives an empty
-    result.
+    result.  ``with_ids`` adds each piece's token ids, ready for training; they
+    join the result at the end and take no part in the packing.
     """
-    pieces = stored(tokenized_pieces(documents, tokenizer_file, sequence_tokens), "pieces")
+    pieces = tokenized_pieces(documents, tokenizer_file, sequence_tokens, with_ids)
+    if with_ids:
+        whole = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+        pieces = whole.drop("ids")
+    else:
+        pieces = stored(pieces, "pieces")
     groups = lambda rows: max(1, -(-rows // GROUP_PIECES))
     first = stored(_pack_groups(pieces, groups(pieces.count()), 0, sequence_tokens), "packed")
     loose = first.filter(F.col("_gap") > LOOSE_GAP).select(pieces.columns)
     again = _pack_groups(loose, groups(loose.count()), 1, sequence_tokens)
-    return first.filter(F.col("_gap") <= LOOSE_GAP).unionByName(again).drop("_gap")
+    packed = first.filter(F.col("_gap") <= LOOSE_GAP).unionByName(again).drop("_gap")
+    return packed.join(whole.select("_row", "ids"), "_row").drop("_row") if with_ids else packed
 
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:

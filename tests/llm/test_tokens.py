@@ -82,6 +82,20 @@ def test_packing_places_every_token_once_without_gaps(spark, odd_texts, tokenize
     assert packing.pack_documents(table(spark, {}), path).count() == 0
 
 
+def test_packing_can_return_the_token_ids_of_each_piece(spark, odd_texts, tokenizers):
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    docs = table(spark, [*odd_texts.items(), (9, odd_texts[9])])
+    plain = packing.pack_documents(docs, path)
+    rows = packing.pack_documents(docs, path, with_ids=True)
+    assert rows.columns == [*plain.columns, "ids"]
+    key = lambda r: (r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"])
+    rows = rows.collect()
+    assert sorted(map(key, rows)) == sorted(map(key, plain.collect()))
+    for r in rows:
+        assert len(r["ids"]) == r["length"] and zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"]
+    assert packing.pack_documents(table(spark, {}), path, with_ids=True).count() == 0
+
+
 def test_best_two_fit_replaces_the_smallest_by_a_tighter_pair():
     bins, offsets = packing.best_two_fit(np.array([6, 3, 2, 2]), 10)
     assert len({*bins[[0, 2, 3]]}) == 1 and bins[1] != bins[0]
