@@ -52,3 +52,18 @@ def test_details_known_with_null_attributes_are_not_added_again(spark, lines):
     rows = v.link_satellite(lines, "link_hash", ["quantity"], "WEB", F.lit("2025-01-01").cast("timestamp"), KEYS)
     vault_jobs.append_unknown(ws, "details", rows, "link_hash", ["quantity"])
     assert vault_jobs.append_unknown(ws, "details", rows, "link_hash", ["quantity"]).count() == 4
+
+
+def test_links_of_a_frequent_key_are_not_gathered_to_find_orphans(spark):
+    links = spark.range(3_000).select(F.col("id").alias("link"), F.col("id").alias("order_id"), F.when(F.col("id") % 10 > 0, "often").alias("c"))
+    links = links.union(spark.createDataFrame([(-1, -1, "lost")], links.schema))
+    hub = spark.createDataFrame([("often",)], "c string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = v.orphan_links(links, "link", "order_id", [("customer", hub, "c", False)])
+        assert [tuple(r) for r in found.collect()] == [(-1, -1, "customer", "lost")]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "LeftOuter" not in plan and "BroadcastHashJoin" in plan
+    assert v.orphan_links(links, "link", "order_id", [("customer", hub, "c", True)]).count() == 301
