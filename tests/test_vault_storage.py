@@ -67,3 +67,11 @@ def test_links_of_a_frequent_key_are_not_gathered_to_find_orphans(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "LeftOuter" not in plan and "BroadcastHashJoin" in plan
     assert v.orphan_links(links, "link", "order_id", [("customer", hub, "c", True)]).count() == 301
+
+
+def test_feed_links_join_the_stored_ones_and_leave_no_staging_table(spark, sf001):
+    links = vault_jobs.link_incremental_load(spark, sf001)
+    first = vault_jobs.link_order(spark, sf001).count()
+    assert links.count() == links.select("link_order_hash_key").distinct().count() > first
+    store = re.search(r"/(vault_\w+)\.db/", links.inputFiles()[0])[1]
+    assert [r.tableName for r in spark.sql(f"SHOW TABLES IN {store}").collect()] == ["link_order"]
