@@ -7,13 +7,13 @@ from functools import partial
 import pytest
 
 from lakesmith.operators.frequent import frequent_keys
-from lakesmith.plans import medallion_jobs
+from lakesmith.plans import medallion_jobs, scd_jobs
 
 
 @pytest.mark.parametrize("query", ["sales_summary_category_month", "sales_reconciliation", "serving_view_by_role",
-                                   "sales_performance"])
+                                   "sales_performance", "sales_summary_city", "sales_summary_city_at_order"])
 def test_slices_do_not_change_the_rows(spark, sf001, monkeypatch, query):
-    run = getattr(medallion_jobs, query)
+    run = getattr(medallion_jobs, query, None) or getattr(scd_jobs, query)
     whole = run(spark, sf001)
     plan = lambda df: df._jdf.queryExecution().analyzed().toString()
     assert "xxhash64" not in plan(whole)
