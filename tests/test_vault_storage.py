@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,17 @@ def test_feed_links_join_the_stored_ones_and_leave_no_staging_table(spark, sf001
     assert links.count() == links.select("link_order_hash_key").distinct().count() > first
     store = re.search(r"/(vault_\w+)\.db/", links.inputFiles()[0])[1]
     assert [r.tableName for r in spark.sql(f"SHOW TABLES IN {store}").collect()] == ["link_order"]
+
+
+def test_a_delivery_is_compared_only_with_stored_orders_that_it_may_repeat(spark):
+    ws = Workspace(spark, prefix="vault")
+    kind = "order_id bigint, customer_id bigint, order_date timestamp, items array<struct<product_id:string,quantity:bigint>>"
+    day = lambda n: datetime(2025, 1, n)
+    first = spark.createDataFrame([(1, 7, day(1), [("P1", 1)]), (2, 7, day(2), [("P1", 1), ("P2", 1)]), (None, 7, None, [("P1", 1)])], kind)
+    later = spark.createDataFrame([(2, 7, day(2), [("p2 ", 1), ("P3", 1)]), (3, 8, day(3), [("P1", 1)]), (None, 7, None, [("P1", 1), ("P1", 2)])], kind)
+    when = F.lit("2025-02-01").cast("timestamp")
+    for orders, links, details in ((first, 4, 4), (later, 6, 7), (later, 6, 7)):
+        assert vault_jobs.append_links(ws, vault_jobs.link_order_rows(orders, when), orders).count() == links
+        assert vault_jobs.append_link_details(ws, orders, when).count() == details
+    plan = vault_jobs.link_details(later, when)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")  # repeats are looked for only after the shuffle
