@@ -90,3 +90,13 @@ def test_a_delivery_is_compared_only_with_stored_orders_that_it_may_repeat(spark
         assert vault_jobs.append_link_details(ws, orders, when).count() == details
     plan = vault_jobs.link_details(later, when)._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("HashAggregate") < plan.index("Exchange")  # repeats are looked for only after the shuffle
+
+
+def test_served_lines_are_not_shuffled_by_hash(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        served = vault_jobs.vault_sales_mart(spark, sf001)
+        plan = served._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(link_order_hash_key" not in plan and "hashpartitioning(order_id" in plan
