@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import re
+import tempfile
+import time
 from datetime import datetime
 
 import pytest
@@ -41,6 +44,29 @@ def test_stored_hash_keys_take_little_more_than_their_bytes(spark):
         assert files.agg(F.sum("length")).first()[0] < 40_000 * 45
 
 
+def test_hash_keys_that_repeat_are_stored_once_a_file(spark):
+    ws = Workspace(spark, prefix="vault")
+    ids = F.pmod(F.xxhash64("id"), F.lit(30_000)).cast("string")
+    table = t.write_new_table(ws, "repeated_keys", spark.range(0, 300_000, numPartitions=1).select(F.sha2(ids, 256).alias("k")))
+    files = spark.read.format("binaryFile").load([re.sub("^file:/*", "/", f) for f in table.inputFiles()])
+    assert files.agg(F.sum("length")).first()[0] < 30_000 * 45 + 300_000 * 2.5
+
+
+def test_shuffle_files_go_with_the_table_write_that_made_them(spark):
+    ws = Workspace(spark, prefix="vault")
+    local = spark.conf.get("spark.local.dir", tempfile.gettempdir())
+    shuffled = lambda: set(glob.glob(f"{local}/blockmgr-*/*/shuffle_*.data"))
+    before = shuffled()
+    rows = spark.range(1_000).groupBy((F.col("id") % 10).alias("k")).count()
+    for write in (t.write_new_table, t.append_table, t.overwrite_table):
+        assert write(ws, "counted", rows).count() % 10 == 0
+    assert [tuple(r) for r in t.table_counts(ws, {"counted": "k"}).collect()] == [("counted", 10, 10)]
+    until = time.monotonic() + 20  # Spark removes them a moment later
+    while len(left := shuffled() - before) > 3 and time.monotonic() < until:
+        time.sleep(0.2)
+    assert len(left) <= 3  # those of the three counts above
+
+
 @pytest.mark.parametrize("small", [True, False, None])
 def test_only_keys_not_stored_are_new(spark, small):
     rows = spark.range(20).select(F.sha2(F.col("id").cast("string"), 256).alias("k"), "id")
