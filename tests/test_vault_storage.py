@@ -74,6 +74,17 @@ def test_only_keys_not_stored_are_new(spark, small):
     assert sorted(r.id for r in new.collect()) == [15, 16, 17, 18, 19]
 
 
+def test_keys_of_a_batch_reach_the_tasks_as_numbers(spark):
+    rows = spark.range(20).select(F.sha2(F.col("id").cast("string"), 256).alias("k"), F.current_timestamp().alias(v.LOAD_TS), F.lit("x").alias(v.HASH_DIFF))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for new in (v.new_hub_rows(rows, rows, "k", True), v.satellite_changes(rows, rows, "k", small=True)):
+            plan = new._jdf.queryExecution().executedPlan().toString()
+            assert set(re.findall(r"RelationBroadcastMode\(List\(input\[0, (\w+)", plan)) == {"bigint"}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_details_known_with_null_attributes_are_not_added_again(spark, lines):
     ws = Workspace(spark, prefix="vault")
     rows = v.link_satellite(lines, "link_hash", ["quantity"], "WEB", F.lit("2025-01-01").cast("timestamp"), KEYS)
